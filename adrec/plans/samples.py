@@ -402,3 +402,96 @@ FROM dedup d LEFT JOIN cur c ON d.campaign_id = c.campaign_id
 """
 
 HOURLY_SAMPLES_SQL = f"SELECT * EXCLUDE (dmp_tags) FROM ({SAMPLE_ROWS_SQL})"
+
+HOUR_START_SQL = "epoch(strptime({c} || ' +0800', '%Y%m%d%H %z'))"
+
+
+def _hour_sql(c: str) -> str:
+    return f"epoch(try_strptime({c} || ' +0800', '%Y%m%d%H %z'))"
+
+
+IMPRESSION_LABEL_JOIN_SQL = f"""
+WITH fresh AS (
+  SELECT request_id, campaign_id, min(log_hour) AS log_hour FROM impressions
+  WHERE regexp_full_match(request_id, '[0-9a-fA-F]{{24}}')
+    AND CAST('0x' || substr(request_id, 1, 8) AS BIGINT) >= {_hour_sql('log_hour')} - 86400
+  GROUP BY 1, 2),
+ev AS (
+  SELECT DISTINCT request_id, campaign_id, lower(trim(event_type)) AS event, {_hour_sql('log_hour')} AS h
+  FROM conversions WHERE lower(trim(event_type)) IN ('click', 'install'))
+SELECT f.request_id, f.campaign_id, f.log_hour,
+  CAST(coalesce(max(CASE WHEN e.event = 'click' THEN 1 ELSE 0 END), 0) AS INT) AS click_label,
+  CAST(coalesce(max(CASE WHEN e.event = 'install' THEN 1 ELSE 0 END), 0) AS INT) AS install_label
+FROM fresh f LEFT JOIN ev e ON f.request_id = e.request_id AND f.campaign_id = e.campaign_id
+  AND e.h >= {_hour_sql('f.log_hour')} AND e.h < {_hour_sql('f.log_hour')} + 6 * 3600
+GROUP BY 1, 2, 3
+"""
+
+CPC_CLICK_LABELS_SQL = """
+SELECT request_id, campaign_id, log_hour,
+  max(TRY_CAST(trim(string_split(regexp_replace(regexp_replace(bid_info, '^\\s*\\[', ''), '\\]\\s*$', ''), ',')[1]) AS DOUBLE)) AS bid
+FROM conversions
+WHERE lower(trim(event_type)) = 'click'
+  AND trim(string_split(regexp_replace(regexp_replace(bid_info, '^\\s*\\[', ''), '\\]\\s*$', ''), ',')[4]) = '2'
+GROUP BY 1, 2, 3
+"""
+
+POSTPROCESS_SQL = """
+SELECT request_id, campaign_id, log_hour,
+  CAST(CASE WHEN TRY_CAST(time_diff AS BIGINT) IS NULL THEN -1
+       WHEN CAST(time_diff AS BIGINT) < 0 THEN -1 WHEN CAST(time_diff AS BIGINT) < 120 THEN 1
+       WHEN CAST(time_diff AS BIGINT) < 180 THEN 2 WHEN CAST(time_diff AS BIGINT) < 240 THEN 3
+       WHEN CAST(time_diff AS BIGINT) < 300 THEN 4 WHEN CAST(time_diff AS BIGINT) < 420 THEN 5
+       WHEN CAST(time_diff AS BIGINT) < 660 THEN 6 WHEN CAST(time_diff AS BIGINT) < 3600 THEN 7
+       WHEN CAST(time_diff AS BIGINT) < 18000 THEN 8 ELSE 9 END AS INT) AS time_bucket,
+  CAST(CASE WHEN TRY_CAST(package_size AS BIGINT) IS NULL OR CAST(package_size AS BIGINT) <= 0 THEN -1
+       ELSE least(CAST(package_size AS BIGINT) // 50 + 1, 11) END AS INT) AS size_bucket,
+  CAST(least(len(list_filter(string_split(dmp_tags, chr(1)), lambda x: x <> '')), 9) AS INT) AS tag_count
+FROM impressions
+WHERE (regexp_full_match(time_diff, '-?[0-9]+') OR time_diff IN ('none', 'null'))
+  AND (regexp_full_match(package_size, '-?[0-9]+') OR package_size IN ('none', 'null'))
+"""
+
+BACKFILL_SQL = f"""
+WITH hours AS (
+  SELECT strftime(to_timestamp(s) AT TIME ZONE 'Asia/Shanghai', '%Y%m%d%H') AS log_hour
+  FROM range({_hour_sql("'2026030100'")}::BIGINT, {_hour_sql("'2026030723'")}::BIGINT + 1, 3600) t(s)),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY updated_at DESC) rn
+  FROM campaigns) WHERE rn = 1),
+keys AS (
+  SELECT DISTINCT log_hour, request_id, CAST(campaign_id AS BIGINT) AS campaign_id FROM impressions
+  WHERE regexp_full_match(request_id, '[0-9a-fA-F]{{24}}') AND regexp_full_match(campaign_id, '[0-9]+')
+    AND ad_type NOT IN ('0', 'appwall') AND lower(trim(platform)) IN ('android', 'ios')
+    AND log_hour BETWEEN '2026030100' AND '2026030723')
+SELECT h.log_hour, CAST(count(k.request_id) AS BIGINT) AS rows
+FROM hours h LEFT JOIN keys k ON h.log_hour = k.log_hour GROUP BY 1
+"""
+
+SAMPLES_BY_AD_TYPE_SQL = f"SELECT ad_type, count(*) AS rows FROM ({HOURLY_SAMPLES_SQL}) GROUP BY 1"
+
+COLUMN_HISTOGRAM_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT ad_type, platform, country_code, network_type, strategy, sdk_version FROM impressions)
+  ON ad_type, platform, country_code, network_type, strategy, sdk_version INTO NAME column_name VALUE value)
+SELECT column_name, value, count(*) AS count, count(*) / (SELECT count(*) FROM impressions) AS share
+FROM u GROUP BY 1, 2
+"""
+
+HOURLY_UNIT_COUNTS_SQL = """
+SELECT log_hour, unit_id, count(*) AS rows, count(DISTINCT request_id) AS requests
+FROM impressions GROUP BY 1, 2
+"""
+
+LATEST_HOUR_SQL = f"""
+SELECT log_hour, count(*) AS rows FROM conversions
+WHERE {_hour_sql('log_hour')} > {_hour_sql("'2026030512'")} - 20 * 3600
+  AND {_hour_sql('log_hour')} <= {_hour_sql("'2026030512'")}
+GROUP BY 1 ORDER BY 1 DESC LIMIT 1
+"""
+
+PENDING_HOURS_SQL = f"""
+SELECT DISTINCT log_hour, true AS ready FROM impressions
+WHERE log_hour > '2026030323' AND {_hour_sql('log_hour')} + 7 * 3600 <= 1772899200
+  AND log_hour < (SELECT max(log_hour) FROM impressions)
+"""
