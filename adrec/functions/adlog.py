@@ -145,3 +145,11 @@ def percent_decode_json(col) -> Column:
     for enc, dec in (("%7B", "{"), ("%22", '"'), ("%3A", ":"), ("%2C", ","), ("%7D", "}")):
         out = F.replace(out, F.lit(enc), F.lit(dec))
     return out
+
+
+def shift_hour(hour: str, hours: int) -> str:
+    """``yyyyMMddHH`` moved by ``hours`` (plain calendar arithmetic on a parameter value)."""
+    import datetime as _dt
+
+    t = _dt.datetime.strptime(hour, "%Y%m%d%H") + _dt.timedelta(hours=hours)
+    return t.strftime("%Y%m%d%H")
