@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrec.session import cut_lineage
 
@@ -66,9 +67,7 @@ def running_sums(df: DataFrame, order: Sequence[Column], values: Sequence[str],
     ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ranked = ranked.withColumn("_pid", (F.col("_mid") / _SHIFT).cast("long"))
     ranked = cut_lineage(ranked)
-    schema = ranked.schema
-    for v in values:
-        schema = schema.add(f"{prefix}{v}", "double")
+    schema = T.StructType(list(ranked.schema.fields) + [T.StructField(f"{prefix}{v}", T.DoubleType()) for v in values])
 
     def local_cumsum(batches):
         carry = {v: 0.0 for v in values}
