@@ -261,7 +261,8 @@ def kg_entity_relabel(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- sequences
 
 
-SEQ_ORDER = [F.col("timestamp").asc(), F.col("item_id").asc()]
+def seq_order():
+    return [F.col("timestamp").asc(), F.col("item_id").asc()]
 
 
 def user_item_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +281,7 @@ def sequence_augment(spark: SparkSession, folder: str, max_len: int = 50) -> Dat
     holds a whole heavy user's history.
     """
     inter = drop_null_ids(read_table(spark, folder, "interactions")).select("user_id", "item_id", "timestamp")
-    pos = group_positions(inter, ["user_id"], SEQ_ORDER, "pos").select("user_id", "item_id", "pos")
+    pos = group_positions(inter, ["user_id"], seq_order(), "pos").select("user_id", "item_id", "pos")
     pos = cut_lineage(pos)
     L = max_len
     targets = pos.where("pos >= 2").withColumn("blk", F.explode(F.array(
@@ -326,12 +327,13 @@ def session_transition_graph(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- splits
 
 
-SPLIT_ORDER = [F.col("timestamp").asc(), F.col("item_id").asc(), F.col("rating").asc_nulls_first()]
+def split_order():
+    return [F.col("timestamp").asc(), F.col("item_id").asc(), F.col("rating").asc_nulls_first()]
 
 
 def _positioned(spark, folder):
     inter = drop_null_ids(read_table(spark, folder, "interactions"))
-    return group_positions(inter, ["user_id"], SPLIT_ORDER, "pos")
+    return group_positions(inter, ["user_id"], split_order(), "pos")
 
 
 def split_by_ratio(spark: SparkSession, folder: str) -> DataFrame:
