@@ -42,10 +42,11 @@ def _clean_set(values: Column) -> Column:
     return F.when(F.size(real) > 0, F.array_sort(real)).otherwise(F.array(F.lit("none")))
 
 
-def device_sets(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Per ``group`` (device, or end day and device): cleaned, capped feature sets.
+def raw_device_sets(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Per ``group``: the distinct values of every device feature, before cleaning and caps.
 
     ``collect_set`` is combined map-side, so a very hot device only ships small partial sets.
+    The same aggregation runs as a streaming state update.
     """
     aggs = []
     for name, out, _ in DEVICE_FEATURES:
@@ -53,7 +54,11 @@ def device_sets(rows: DataFrame, group: list[str]) -> DataFrame:
             aggs.append(F.array_distinct(F.flatten(F.collect_set(_feature_values(name)))).alias(out))
         else:
             aggs.append(F.collect_set(_feature_values(name)).alias(out))
-    sets = rows.groupBy(*group).agg(*aggs)
+    return rows.groupBy(*group).agg(*aggs)
+
+
+def finish_device_sets(sets: DataFrame, group: list[str]) -> DataFrame:
+    """Remove placeholders, sort, and drop devices whose sets exceed their caps."""
     sets = sets.select(*group, *[_clean_set(F.col(out)).alias(out) for _, out, _ in DEVICE_FEATURES])
     fits = F.lit(True)
     for _, out, cap in DEVICE_FEATURES:
@@ -61,6 +66,11 @@ def device_sets(rows: DataFrame, group: list[str]) -> DataFrame:
     return sets.where(fits)
 
 
+def device_sets(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Per ``group`` (device, or end day and device): cleaned, capped feature sets."""
+    return finish_device_sets(raw_device_sets(rows, group), group)
+
+
 def window_rows(impressions: DataFrame, end_hour: str, days: int = 7) -> DataFrame:
     start = adlog.shift_hour(end_hour, -(days * 24 - 1))
     return impressions.where(known_device() & F.col("log_hour").between(start, end_hour))

@@ -12,12 +12,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Iterative jobs cut their lineage there, so a lost executor only recomputes the last round.
     The folder must be on storage every executor can reach; it is never invented here.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative jobs need a shared folder to cut lineage"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder

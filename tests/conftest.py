@@ -31,8 +31,8 @@ def spark():
         .config("spark.driver.memory", "8g")
     )
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adrec-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adrec-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
