@@ -9,7 +9,7 @@ pair fits a task's memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,11 +21,13 @@ def block_count(rows: int, block_rows: int) -> int:
 
 
 def cogroup_block_pairs(left: DataFrame, right: DataFrame, n_blocks: int, fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                        schema: str, symmetric: bool = False) -> DataFrame:
+                        schema: str, symmetric: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     """Run ``fn(left_block, right_block)`` for every pair of blocks.
 
     Both inputs carry an integer column ``blk`` in [0, n_blocks). With ``symmetric`` only pairs
-    a <= b are formed (for self-products whose result is symmetric).
+    a <= b are formed (for self-products whose result is symmetric). Extra ``keys`` columns,
+    present on both sides, split each block pair further (for example by a chunk of the inner
+    dimension), and only rows with equal keys meet.
     """
     # fresh column identities so a frame can be paired with itself
     left = left.select(*[F.col(c).alias(c) for c in left.columns])
@@ -35,12 +37,13 @@ def cogroup_block_pairs(left: DataFrame, right: DataFrame, n_blocks: int, fn: Ca
     if symmetric:
         l = l.where(F.col("blk") <= F.col("_pb"))
         r = r.where(F.col("_pa") <= F.col("blk"))
-    lg = l.withColumnRenamed("blk", "_a").withColumnRenamed("_pb", "_b").groupBy("_a", "_b")
-    rg = r.withColumnRenamed("_pa", "_a").withColumnRenamed("blk", "_b").groupBy("_a", "_b")
+    lg = l.withColumnRenamed("blk", "_a").withColumnRenamed("_pb", "_b").groupBy("_a", "_b", *keys)
+    rg = r.withColumnRenamed("_pa", "_a").withColumnRenamed("blk", "_b").groupBy("_a", "_b", *keys)
+    drop = ["_a", "_b", *keys]
 
     def run(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if len(a) == 0 or len(b) == 0:
             return pd.DataFrame({f.split()[0]: [] for f in schema.split(",")})
-        return fn(a.drop(columns=["_a", "_b"]), b.drop(columns=["_a", "_b"]))
+        return fn(a.drop(columns=drop), b.drop(columns=drop))
 
     return lg.cogroup(rg).applyInPandas(run, schema)
