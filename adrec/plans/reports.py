@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adrec.functions import adlog
 from adrec.plans.campaigns import latest_versions
-from adrec.plans.samples import dedupe_impressions, sample_rows
+from adrec.plans.samples import dedupe_impressions, invalid_reason, sample_rows
 from adrec.session import broadcast_if_small
 from adrec.sources.tables import read_table
 
@@ -131,15 +131,22 @@ def feature_cross(samples: DataFrame, schemas: list[str]) -> DataFrame:
             return F.array_distinct(adlog.split_tags("dmp_tags"))
         return F.array(F.col(name).cast("string"))
 
+    def prefixed(name):
+        return lambda v: F.concat(F.lit(name + "="), v)
+
+    def extend(vals, name):
+        return lambda a: F.transform(vals, lambda v: F.concat(a, F.lit("#" + name + "="), v))
+
+    def tagged(schema):
+        return lambda f: F.struct(F.lit(schema).alias("schema"), f.alias("feature"))
+
     out = []
     for schema in schemas:
         names = schema.split("#")
-        acc = F.transform(values(names[0]), lambda v, n=names[0]: F.concat(F.lit(n + "="), v))
+        acc = F.transform(values(names[0]), prefixed(names[0]))
         for n in names[1:]:
-            vals = values(n)
-            acc = F.flatten(F.transform(acc, lambda a, vals=vals, n=n: F.transform(
-                vals, lambda v: F.concat(a, F.lit("#" + n + "="), v))))
-        out.append(F.transform(F.array_distinct(acc), lambda f, s=schema: F.struct(F.lit(s).alias("schema"), f.alias("feature"))))
+            acc = F.flatten(F.transform(acc, extend(values(n), n)))
+        out.append(F.transform(F.array_distinct(acc), tagged(schema)))
     return samples.select("request_id", "campaign_id", F.explode(F.flatten(F.array(*out))).alias("x")).select(
         "request_id", "campaign_id", "x.schema", "x.feature")
 
@@ -168,9 +175,10 @@ def hashed_encoding(samples: DataFrame, features: list[str], buckets: int = 1 <<
 
 
 def hashed_feature_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Hash buckets of the categorical sample fields (0 = missing)."""
-    rows = sample_rows(read_table(spark, folder, "impressions"), read_table(spark, folder, "campaigns"))
-    return hashed_encoding(rows, HASHED_FEATURES)
+    """Hash buckets of the categorical fields of valid, deduplicated impression lines (0 = missing)."""
+    imps = read_table(spark, folder, "impressions")
+    rows = dedupe_impressions(imps.where(invalid_reason(imps).isNull()))
+    return hashed_encoding(rows.withColumn("platform", adlog.clean_platform("platform")), HASHED_FEATURES)
 
 
 # ---------------------------------------------------------------- creative groups and bids
