@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import DATA_DIR
+from conftest import DATA_DIR, assert_same
 from pyspark.sql import functions as F
 
 from adrec.plans import devices, samples
@@ -105,3 +105,7 @@ def test_rolling_device_stream_equals_batch(spark):
     got = jobs.stream_rolling_device_features(spark, SMALL)
     want = devices.rolling_device_sets(read_table(spark, SMALL, "impressions"), "20260301", "20260307")
     _same(got, want)
+
+
+def test_late_filter_whole_stream_matches_sql(spark, folder, duck):
+    assert_same(jobs.stream_late_row_filter(spark, folder), duck, jobs.LATE_FILTER_SQL)
