@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrec.llm import words
 from adrec.session import cut_lineage
@@ -111,8 +112,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return straight.unionByName(branched)
 
 
-def _without(window: int, with_text: bool):
-    """Task function: drop the words that each row's spans cover."""
+def _without(window: int):
+    """Task function: drop the words that each row's spans cover, and pass on the column ``others``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches):
             first, found = words.split_words(batch.column("text"), words.PLAIN)
@@ -126,34 +127,44 @@ def _without(window: int, with_text: bool):
                 np.add.at(change, start + flat.field("n").to_numpy() + window - 1, -1)
             keep = np.cumsum(change[:-1]) == 0
             before = np.concatenate([[0], np.cumsum(keep)])[first]
-            kept = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), found.filter(pa.array(keep)))
-            text = pc.binary_join(kept, " ")
-            out = {c: batch.column(c) for c in batch.schema.names if c not in ("text", "spans", "text_hash")} | {
-                "n_words": pa.array(np.diff(first).astype(np.int64)),
-                "n_removed": pa.array((np.diff(first) - np.diff(before)).astype(np.int64))}
-            if with_text:
-                out["kept"] = text
-            else:
-                out["kept_sha256"] = pa.array([hashlib.sha256(t).hexdigest() for t in text.cast(pa.binary()).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_pydict(out)
+            kept = pc.binary_join(pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), found.filter(pa.array(keep))), " ")
+            yield pa.RecordBatch.from_pydict({
+                "others": batch.column("others"), "n_words": pa.array(np.diff(first).astype(np.int64)),
+                "n_removed": pa.array((np.diff(first) - np.diff(before)).astype(np.int64)), "kept": kept,
+                "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in kept.cast(pa.binary()).to_pylist()], pa.string())})
     return run
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW, with_text: bool = True) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept): each document without the words of repeated windows.
-
-    Kept words are joined by one blank; without ``with_text`` their SHA-256 ``kept_sha256`` stands instead.
-    Null and blank texts have no words. A null doc_id is neither smaller nor larger than another: such rows
-    keep all words and cost no other row any. Rows that share a doc_id don't count as repeats of each
-    other. Further columns are left out.
-    """
+def _removed(docs: DataFrame, others: list[str], window: int) -> DataFrame:
+    """(others, n_words, n_removed, kept, kept_sha256) of every row; ``others`` holds the named columns of ``docs``."""
     spans = repeated_spans(docs, window).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "n")).alias("spans"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return words.keyed(docs).join(spans, ["doc_id", "text_hash"], "left").mapInArrow(
-        _without(window, with_text), f"doc_id {kind}, n_words long, n_removed long, " + ("kept string" if with_text else "kept_sha256 string"))
+    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct(*others).alias("others"))
+    joined = packed.join(spans, ["doc_id", "text_hash"], "left")
+    schema = T.StructType([joined.schema["others"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string").add("kept_sha256", "string")
+    return joined.select("text", "others", "spans").mapInArrow(_without(window), schema)
+
+
+def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept, kept_sha256): each document without the words of repeated windows.
+
+    Kept words are joined by one blank. Null and blank texts have no words. A null doc_id is neither smaller nor
+    larger than another: such rows keep all words and cost no other row any. Rows that share a doc_id don't
+    count as repeats of each other. Further columns are left out.
+    """
+    return _removed(docs, ["doc_id"], window).select("others.doc_id", "n_words", "n_removed", "kept", "kept_sha256")
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with all its columns, repeated words cut from ``text``; rows that lose every word are left out.
+
+    A text without repeats stays as it is, white space included.
+    """
+    rest = _removed(docs, docs.columns, window).where("n_removed = 0 OR n_removed < n_words")
+    return rest.select(*(F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("others.text")).alias("text")
+                         if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 50 words that an earlier one holds."""
-    return remove_repeated(words.documents(spark, folder), with_text=False)
+    return remove_repeated(words.documents(spark, folder)).drop("kept")

@@ -114,11 +114,11 @@ class TreeEncoder:
         return np.frombuffer(offsets, np.int32)[:len(ids) + 1], memoryview(data or b"")
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, extra: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
     """Encode ``text`` of every row and decode it again; ``vocabulary`` is the tokenizer file's text.
 
-    Returns doc_id, n_tokens, ids_sha256 (ids as little-endian 32-bit integers), decoded_sha256 and,
-    with ``with_ids``, the ids and the decoded text. Null and empty texts have no tokens; repeated
+    Returns doc_id, n_tokens, ids_sha256 (ids as little-endian 32-bit integers), decoded_sha256 and
+    those of ``extra`` that are asked for: the ids and the decoded text. Null and empty texts have no tokens; repeated
     rows stay; further columns are left out. A text that isn't valid UTF-8 decodes with replacement
     characters.
     """
@@ -138,14 +138,15 @@ def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) ->
                 "ids_sha256": pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in spans], pa.string()),
                 "decoded_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string()),
             }
-            if with_ids:
+            if "ids" in extra:
                 out["ids"] = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            if "decoded" in extra:
                 out["decoded"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_pydict(out)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInArrow(run, schema + ", ids array<int>, decoded string" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(run, schema + ", ids array<int>" * ("ids" in extra) + ", decoded string" * ("decoded" in extra))
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -156,4 +157,4 @@ def vocabulary_text(path: str | None = None) -> str:
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    return encode_documents(words.documents(spark, folder), vocabulary_text(), with_ids=False)
+    return encode_documents(words.documents(spark, folder), vocabulary_text(), extra=())

@@ -33,8 +33,15 @@ def test_equals_comparing_all_windows(spark, size):
         rows.append((i, "  ".join(" ".join(p) for p in parts)))
     rows += [(5, "a " * 2 * size), (None, " ".join(lines[0])), (7, None), (8, ""), rows[9], rows[9]]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, node int, first int")
-    assert by_id(substring_dedup.remove_repeated(docs, size).collect()) == brute(rows, size)
+    assert by_id(substring_dedup.remove_repeated(docs, size).drop("kept_sha256").collect()) == brute(rows, size)
 
 
 def test_empty_table(spark):
     assert substring_dedup.remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_other_columns_and_clean_texts_stay(spark):
+    long = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, f" {long}\n", "a"), (2, f"new {long} end", "b"), (3, long, "c"), (4, "short\ttext ", "d"), (5, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    assert by_id(substring_dedup.without_repeats(docs).collect()) == by_id([rows[0], (2, "new end", "b"), rows[3], rows[4]])
