@@ -6,10 +6,11 @@ cut into regions of one expected dart each, and a document owns the darts below
 owned dart of lowest rank in each of the signature's coordinates is the signature's value there. Two documents
 agree in a coordinate with a probability equal to their weighted Jaccard similarity.
 
-Equal texts are one class from the start. Classes that share a band of the signature are compared
-exactly: first each with the smallest class it meets, then, where a band's bucket still holds several
-components, the pairs across these components. So a large group of near copies costs a few comparisons
-per member, not all pairs.
+Equal texts are one class from the start. Classes that share a band's bucket are compared exactly: all
+pairs in small buckets, and in larger ones each member with the bucket's centre, the member that shares most
+buckets with others. While a large bucket holds several components, further members, drawn by hash, are
+compared with those of the other components, until a round finds no link. So a group of thousands of near
+copies costs a few comparisons per member, not all pairs.
 """
 
 from __future__ import annotations
@@ -18,17 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.llm import words
 from adrec.operators.graph import connected_components
-from adrec.session import cut_lineage
+from adrec.session import broadcast_if_small, cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 """A pair at 0.8 shares a band with a probability of 0.9996."""
+PAIRWISE = 16
+"""In buckets of up to so many texts all pairs are compared."""
+BROADCAST_IDS = 4_000_000
+"""Ids of documents to compare are broadcast up to this count (32 MB); more are joined by shuffle."""
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,25 +113,25 @@ def dart_signatures(first: np.ndarray, hashes: np.ndarray, weights: np.ndarray,
         reach, goal = goal, np.where(missing, 2 * goal, goal)
 
 
-def text_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, class): rows with equal texts form a class, named by the smallest doc_id in it."""
-    keyed = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
-    return keyed.join(keyed.groupBy("content").agg(F.min("doc_id").alias("class")), "content")
-
-
-def band_buckets(texts: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(class, bucket): one row per band of each text's signature; texts without words have none."""
+def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """(doc_id, content, buckets) of each row: a 128-bit hash of the text and one bucket per band of its
+    signature; texts without words have no buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches, max_bytes=4 << 20):
-            first, hashes, weights = shingles(batch.column("text"))
-            full = np.flatnonzero(np.diff(first))
-            signature = dart_signatures(first, hashes, weights, bands * rows)[full].reshape(len(full), bands, rows)
-            bucket = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(full), bands))
+            texts = batch.column("text")
+            first, hashes, weights = shingles(texts)
+            full = np.diff(first) > 0
+            signature = dart_signatures(first, hashes, weights, bands * rows)[full].reshape(-1, bands, rows)
+            bucket = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), signature.shape[:2])
             for k in range(rows):
                 bucket = words.mix(bucket * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
+            ends = np.append(0, np.cumsum(full * bands)).astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "class": batch.column("class").take(pa.array(np.repeat(full, bands))), "bucket": pa.array(bucket.ravel().view(np.int64))})
-    return texts.mapInArrow(run, f"class {texts.schema['class'].dataType.simpleString()}, bucket long")
+                "doc_id": batch.column("doc_id"),
+                "content": pa.array([xxhash.xxh3_128_digest(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.binary()),
+                "buckets": pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.ravel().view(np.int64)))})
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, content binary, buckets array<long>")
 
 
 def _similar(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -140,16 +146,24 @@ def _similar(a: pa.Array, b: pa.Array) -> np.ndarray:
     return both / np.maximum(np.bincount(doc, weights, n) - both, 1)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those (a, b) of ``pairs`` whose texts have at least the weighted Jaccard ``similarity``."""
+def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those (a, b) of ``pairs`` of doc_ids whose texts have at least the weighted Jaccard ``similarity``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted, BROADCAST_IDS), "doc_id", "left_semi")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.text_slices(batches, "text_a", max_bytes=2 << 20):
             keep = pa.array(_similar(batch.column("text_a"), batch.column("text_b")) >= similarity - 1e-12)
             yield batch.select(["a", "b"]).filter(keep)
-    joined = pairs.join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    joined = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
     kind = pairs.schema["a"].dataType.simpleString()
-    return joined.mapInArrow(run, f"a {kind}, b {kind}")
+    return joined.mapInArrow(run, f"a {kind}, b {kind}").distinct()
+
+
+def _distinct_pairs(rows: DataFrame) -> DataFrame:
+    """(a, b), a < b, of the different ones among ``class`` and ``other``."""
+    return rows.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -157,40 +171,41 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     of at least ``similarity``; both by their smallest doc_id, whose row is ``kept``.
 
     Case and white space don't matter for similarity. Null and empty texts are equal to each other. Rows
-    without a doc_id belong to the class of their text, or to none. Further columns are left out.
+    without a doc_id belong to the class of their text, or to none; rows that share a doc_id are in one
+    component. Further columns are left out.
     """
-    classes = cut_lineage(text_classes(docs))
-    # one text per class: the row that gave it its name
-    texts = docs.select(F.col("doc_id").alias("class"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"), "text").join(
-        classes.groupBy("content").agg(F.min("class").alias("class")), ["class", "content"]).dropDuplicates(["class", "content"]).drop("content")
-    buckets = band_buckets(texts)
+    signed = cut_lineage(signatures(docs))
+    named = signed.groupBy("content").agg(F.min(F.struct("doc_id", "buckets")).alias("x"))  # null ids come first
+    named = named.join(signed.groupBy("content").agg(F.min("doc_id").alias("class")), "content")
+    classes = signed.select("doc_id", "content").join(named.select("content", "class"), "content")
+    buckets = named.where("class IS NOT NULL").select("class", F.explode("x.buckets").alias("bucket"))
     # buckets of one text lead to no pair
-    shared = buckets.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    members = cut_lineage(buckets.join(shared.select("bucket", "low"), "bucket"))
-    nearest = members.where("class <> low").groupBy("class").agg(F.min("low").alias("a")).select("a", F.col("class").alias("b"))
-    links = cut_lineage(verified(nearest, texts, similarity))
-    tried = nearest
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(shared, "bucket")
+    weight = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    members = cut_lineage(members.join(weight, "class"))
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "class")).alias("c")).select("bucket", F.col("c.class").alias("other"))
+    few = members.where(F.col("n") <= PAIRWISE)
+    pairs = _distinct_pairs(members.join(centres, "bucket")).unionByName(
+        _distinct_pairs(few.join(few.select("bucket", F.col("class").alias("other")), "bucket"))).distinct()
+    tried = cut_lineage(pairs)
+    links = cut_lineage(verified(tried, docs, similarity))
     nodes = members.select(F.col("class").alias("node")).distinct()
+    turn = 0
     while True:
         component = connected_components(nodes, links.toDF("src", "dst"))
-        placed = members.join(component.withColumnRenamed("node", "class"), "class")
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-        # in a bucket of several components, each member meets the smallest member of the first component
-        pivots = placed.join(mixed, "bucket").where("component = one").groupBy("bucket").agg(F.min("class").alias("a"), F.first("one").alias("one"))
-        star = placed.join(pivots, "bucket").where(F.col("component") != F.col("one")).select(
-            F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct()
-        fresh = cut_lineage(star.join(tried, ["a", "b"], "left_anti"))
-        if fresh.isEmpty():
+        placed = members.where(F.col("n") > PAIRWISE).join(component.withColumnRenamed("node", "class"), "class")
+        # another member of each bucket that still holds several components meets those of the other components
+        turn += 1
+        drawn = placed.groupBy("bucket").agg(
+            F.min("component").alias("one"), F.max("component").alias("two"),
+            F.min(F.struct(F.xxhash64("class", F.lit(turn)), F.col("class").alias("other"), F.col("component").alias("of"))).alias("c")).where(
+            "one < two").select("bucket", "c.other", "c.of")
+        fresh = cut_lineage(_distinct_pairs(placed.join(drawn, "bucket").where("component <> of")).join(tried, ["a", "b"], "left_anti"))
+        found = cut_lineage(verified(fresh, docs, similarity))
+        if found.isEmpty():
             break
-        links = cut_lineage(links.unionByName(verified(fresh, texts, similarity)))
-        tried = cut_lineage(tried.unionByName(fresh))
-    across = placed.join(mixed.select("bucket"), "bucket")
-    left = across.select("bucket", F.col("class").alias("a"), F.col("component").alias("ca"))
-    right = across.select("bucket", F.col("class").alias("b"), F.col("component").alias("cb"))
-    rest = left.join(right, "bucket").where("a < b AND ca <> cb").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    last = cut_lineage(verified(rest, texts, similarity))
-    if not last.isEmpty():
-        component = connected_components(nodes, links.unionByName(last).toDF("src", "dst"))
+        links, tried = cut_lineage(links.unionByName(found)), cut_lineage(tried.unionByName(fresh))
     return classes.join(component.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "class", F.coalesce("component", "class").alias("component"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "class"), F.lit(False)).alias("kept"))
