@@ -90,17 +90,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         "at = 0 OR template IS NOT NULL").withColumn("template", F.when(F.col("at") > 0, F.col("template")))
     votes = hits.groupBy("doc_id", "text_hash", "n_words", "template", F.when(F.col("template").isNotNull(), F.col("at") - 1 - F.col("slot")).alias("diagonal")).agg(
         F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("pairs").alias("pairs"),
-        F.count("*").alias("votes"))
+        F.count("*").alias("rows"), F.count_distinct("slot").alias("votes"))  # repeated rows vote once
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("exact") | F.col("template").isNull() | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(along) > SLACK)
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along)).groupBy(
         "doc_id", "text_hash", "n_words", "template", "place").agg(
         F.first("label").alias("label"), F.first("exact").alias("exact"), F.min("diagonal").alias("diagonal"),
-        F.sum("votes").alias("votes"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"))
+        F.max("rows").alias("rows"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"))
     base = F.col("exact") & (F.col("share") >= 1) & F.col("template").isNotNull()
     notice = ~F.col("exact") & (F.col("share") >= LEAST_SHARE) & F.col("template").isNotNull()
     found = merged.groupBy("doc_id", "text_hash", "n_words").agg(
-        F.max(F.when(F.col("template").isNull(), F.col("votes"))).alias("rows"), F.count_if(base).alias("n_base"),
+        F.max(F.when(F.col("template").isNull(), F.col("rows"))).alias("rows"), F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("diagonal"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("diagonal"))).cast("long").alias("last_word"),
         F.concat_ws(",", F.array_sort(F.collect_set(F.when(base, F.col("label"))))).alias("base_labels"),
