@@ -25,6 +25,9 @@ from adrec.llm import words
 LEAF_CHARS = 4096
 """Pieces up to this length are encoded directly; longer ones by tree concatenation."""
 
+CHUNKS = 1 << 13
+"""Distinct chunks encoded at once; the library's result objects take far more memory than the ids."""
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -83,6 +86,11 @@ class TreeEncoder:
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if text else []
         return [i for piece, _ in pieces for i, _ in encode_tree(piece, self._model, self.leaf)]
 
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        short = [c for c in chunks if len(c) <= self.leaf]
+        done = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
+        return pa.array([next(done).ids if len(c) <= self.leaf else self.encode_long(c) for c in chunks], pa.list_(pa.uint32()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(first, ids): text i has ids[first[i]:first[i + 1]]."""
         at, data = words.text_bytes(texts)
@@ -98,12 +106,8 @@ class TreeEncoder:
         chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)) \
             if len(starts) > 1 else pa.array([], pa.string())
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        short = [c for c in distinct if len(c) <= self.leaf]
-        done = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
-        ids = [next(done).ids if len(c) <= self.leaf else self.encode_long(c) for c in distinct]
-        table = pa.array(ids, pa.list_(pa.uint32()))
-        per_chunk = table.take(coded.indices)
+        parts = [self._encode_chunks(coded.dictionary[i:i + CHUNKS].to_pylist()) for i in range(0, max(1, len(coded.dictionary)), CHUNKS)]
+        per_chunk = pa.concat_arrays(parts).take(coded.indices)
         tokens_before = per_chunk.offsets.to_numpy() if len(per_chunk) else np.zeros(1, np.int32)
         return tokens_before[np.searchsorted(starts, at)], per_chunk.values.to_numpy()
 
@@ -125,8 +129,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, extra: tuple[str, ...] =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = TreeEncoder(shared.value)
-        for batch in words.text_slices(batches, max_bytes=16 << 20):
+        for batch in words.text_slices(batches, max_bytes=4 << 20):
             first, ids = encoder.encode(batch.column("text"))
             ids = np.ascontiguousarray(ids, "<u4")
             at, data = encoder.decode(ids)
