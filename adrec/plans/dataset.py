@@ -68,7 +68,7 @@ def filter_inter_by_features_query(spark: SparkSession, folder: str) -> DataFram
 
 
 def kcore(inter: DataFrame, min_user: int | None = 10, max_user: int | None = None,
-          min_item: int | None = 10, max_item: int | None = None, max_rounds: int = 100) -> DataFrame:
+          min_item: int | None = 10, max_item: int | None = None) -> DataFrame:
     """Remove users and items whose row counts fall outside the bounds until nothing changes.
 
     Each round counts rows per user and per item (map-side combined), keeps rows inside both
@@ -85,7 +85,7 @@ def kcore(inter: DataFrame, min_user: int | None = 10, max_user: int | None = No
 
     cur = cut_lineage(drop_null_ids(inter))
     n = cur.count()
-    for _ in range(max_rounds):
+    while True:
         uc = cur.groupBy("user_id").agg(F.count("*").alias("_nu")).where(ok("_nu", min_user, max_user))
         ic = cur.groupBy("item_id").agg(F.count("*").alias("_ni")).where(ok("_ni", min_item, max_item))
         nxt = cut_lineage(cur.join(uc.select("user_id"), "user_id", "left_semi")
@@ -93,9 +93,8 @@ def kcore(inter: DataFrame, min_user: int | None = 10, max_user: int | None = No
         m = nxt.count()
         cur = nxt
         if m == n:
-            break
+            return cur
         n = m
-    return cur
 
 
 def kcore_filter(spark: SparkSession, folder: str, min_user=10, max_user=None, min_item=10, max_item=None) -> DataFrame:

@@ -84,15 +84,14 @@ def latest_version(spark: SparkSession, path: str, keys: Sequence[str], columns:
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*columns)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int = 3600) -> None:
-    """Start ``writer`` on everything available now, wait for it to finish, surface failures."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Start ``writer`` on everything available now and wait for it to finish, however long that takes.
+
+    A failure of the query is raised here.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_seconds)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-    if not finished:
-        raise TimeoutError(f"streaming query did not finish within {timeout_seconds} s")
