@@ -174,6 +174,51 @@ def multilabel_metrics(pred: DataFrame, truth: DataFrame, k: int = TOP_CLASSES)
     return out
 
 
+def f1_report(scores: DataFrame, truth: DataFrame, threshold: float = 0.5, best: int = 3) -> DataFrame:
+    """Precision, recall and F1 of class scores ``scores(model, id, class, score)`` against ``truth(id, class)``.
+
+    Rule ``threshold`` predicts classes scored at least ``threshold``, rule ``top3`` only those among the ``best``
+    best of them. Scope ``class`` has a row per class that is true or predicted; ``micro`` sums the counts
+    and ``macro`` takes the mean over true classes. A model is judged on the ids that it scored and that have a true class.
+    """
+    truth = truth.select("id", "class").distinct()
+    judged = scores.join(truth.select("id").distinct(), "id", "left_semi")
+    order = Window.partitionBy("model", "id").orderBy(F.desc("score"), "class")
+    predicted = judged.withColumn("place", F.row_number().over(order)).where(F.col("score") >= threshold).select(
+        "model", "id", "class", (F.col("place") <= best).alias("top"))
+    actual = judged.select("model", "id").distinct().join(truth, "id").withColumn("true", F.lit(True))
+    both = predicted.withColumn("over", F.lit(True)).join(actual, ["model", "id", "class"], "full")
+    rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.coalesce(c, F.lit(False)).alias("yes"))
+                                for rule, c in (("threshold", "over"), ("top3", "top"))))).alias("r")
+    cells = both.select("model", "class", F.coalesce("true", F.lit(False)).alias("true"), rules).where("true OR r.yes")
+
+    def ratio(a, b):
+        return F.when(b > 0, a / b).otherwise(0.0)
+    hits, said, real, p, r = (F.col(c) for c in ("hits", "predicted", "actual", "precision", "recall"))
+    per_class = cells.groupBy("model", F.col("r.rule").alias("rule"), F.col("class").alias("class_index")).agg(
+        F.count_if(F.col("true") & F.col("r.yes")).alias("hits"), F.count_if("r.yes").alias("predicted"), F.count_if("true").alias("actual"))
+    per_class = per_class.withColumn("precision", ratio(hits, said)).withColumn("recall", ratio(hits, real))
+    total = per_class.groupBy("model", "rule").agg(
+        *(F.sum(c).alias(c) for c in ("hits", "predicted", "actual")),
+        *(F.coalesce(F.avg(F.when(real > 0, F.col(c))), F.lit(0.0)).alias(c) for c in ("precision", "recall")))
+    micro = total.withColumn("precision", ratio(hits, said)).withColumn("recall", ratio(hits, real))
+    columns = ["model", "rule", "scope", "class_index", "hits", "predicted", "actual", "precision", "recall"]
+    rows = per_class.withColumn("scope", F.lit("class")).select(columns)
+    for scope, part in (("micro", micro), ("macro", total)):
+        rows = rows.unionByName(part.withColumn("scope", F.lit(scope)).withColumn("class_index", F.lit(-1)).select(columns))
+    return rows.withColumn("f1", ratio(2 * p * r, p + r))
+
+
+def multilabel_f1_report(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 report of all models' video classes. Lines whose scores and classes differ in number are left out;
+    of several scores of a class the highest counts."""
+    lines = read_table(spark, folder, "video_scores").where(F.size("class_indexes") == F.size("scores"))
+    cells = lines.select("model", F.col("video_id").alias("id"), F.explode(F.arrays_zip("class_indexes", "scores")).alias("x"))
+    scores = cells.groupBy("model", "id", F.col("x.class_indexes").alias("class")).agg(F.max("x.scores").alias("score"))
+    truth = read_table(spark, folder, "video_labels").select(F.col("video_id").alias("id"), F.explode("classes").alias("class"))
+    return f1_report(scores, truth)
+
+
 def multilabel_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-label metrics of kNN class predictions against each embedded item's label."""
     emb = read_table(spark, folder, "embeddings")

@@ -3,7 +3,7 @@ crosses and hashed encodings of sample rows, creative group coverage and bid cho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.functions import adlog
@@ -219,23 +219,25 @@ def creative_group_revenue_coverage(spark: SparkSession, folder: str) -> DataFra
 def bid_profit(conversions: DataFrame, grid_steps: int = 200) -> DataFrame:
     """Per billing model: fit a logistic win-rate curve sigma(a * bid + b) and pick the profit-optimal bid.
 
-    Bids are the first ``bid_info`` field; a conversion row is a win. The curve is fitted from the
-    empirical win share per bid decile (logit least squares) and the value per win (cpm) is the
-    mean observed bid. profit(bid) = (cpm - bid) * sigma(a * bid + b) over a grid of bids.
+    A bid is the first ``bid_info`` field of a request and campaign, and wins if an install follows. The log
+    holds no bids without a click or install, so the curve says how likely a paid click is to win an install. It
+    is fitted from the share of wins per bid decile (logit least squares); the value of a win (cpm) is the
+    mean bid. profit(bid) = (cpm - bid) * sigma(a * bid + b) over a grid of bids.
     """
     bid = adlog.bracket_field("bid_info", 1).try_cast("double")
     model = adlog.bracket_field("bid_info", 3)
-    win = F.lower(F.trim(F.col("event_type")))
-    rows = conversions.select(bid.alias("bid"), F.lower(model).alias("model"),
-                              (win == "install").cast("double").alias("won")).where("bid IS NOT NULL AND bid > 0")
-    dec = rows.withColumn("bin", F.ntile(10).over(Window.partitionBy("model").orderBy("bid")))
+    win = (F.lower("event_type") == "install").cast("double")
+    rows = conversions.select("request_id", "campaign_id", bid.alias("bid"), F.lower(model).alias("model"), win.alias("won")).where(
+        "bid > 0").groupBy("request_id", "campaign_id", "model").agg(F.max("bid").alias("bid"), F.max("won").alias("won"))
+    cuts = rows.groupBy("model").agg(F.percentile_approx("bid", [k / 10 for k in range(1, 10)]).alias("cuts"))
+    dec = rows.join(cuts, "model").withColumn("bin", F.size(F.filter("cuts", lambda c: c < F.col("bid"))))
     per_bin = dec.groupBy("model", "bin").agg(F.avg("bid").alias("x"), F.avg("won").alias("rate"))
     per_bin = per_bin.withColumn("y", F.log(F.least(F.greatest("rate", F.lit(1e-3)), F.lit(1 - 1e-3)) /
                                            (1 - F.least(F.greatest("rate", F.lit(1e-3)), F.lit(1 - 1e-3)))))
     fit = per_bin.groupBy("model").agg(
         F.regr_slope("y", "x").alias("a"), F.regr_intercept("y", "x").alias("b"),
         F.max("x").alias("max_bid"))
-    cpm = rows.groupBy("model").agg((F.avg("bid") * 2).alias("cpm"))
+    cpm = rows.groupBy("model").agg(F.avg("bid").alias("cpm"))
     grid = fit.join(cpm, "model").withColumn(
         "g", F.explode(F.sequence(F.lit(1), F.lit(grid_steps)))).withColumn(
         "bid", F.col("g") * F.col("cpm") / grid_steps)

@@ -73,3 +73,32 @@ def test_prediction_rows_format_and_length_check(spark):
     bad = spark.createDataFrame([(9, [1, 2], [0.5])], schema)
     with pytest.raises(Exception):
         P.predictions_to_rows(bad).collect()
+
+
+def test_f1_report_matches_brute_force(spark):
+    # every model's cells as above, moved around the threshold; model b scores fewer ids
+    scores = [("a", *r) for r in PRED] + [("b", i, c, 1 - s) for i, c, s in PRED if i < 3] + [("a", 1, c, 0.6) for c in (5, 6)]
+    got = {(r.model, r.rule, r.scope, r.class_index): r for r in P.f1_report(
+        spark.createDataFrame(scores, "model string, id int, class int, score double"), spark.createDataFrame(TRUTH, "id int, class int")).collect()}
+    seen = 0
+    for model in "ab":
+        ids = {i for m, i, _, _ in scores if m == model} & {i for i, _ in TRUTH}
+        true = {t for t in TRUTH if t[0] in ids}
+        for rule, most in (("threshold", 99), ("top3", 3)):
+            said = set()
+            for i in ids:
+                best = sorted((-s, c) for m, j, c, s in scores if (m, j) == (model, i))[:most]
+                said |= {(i, c) for s, c in best if -s >= 0.5}
+            parts = []
+            for c in {c for _, c in said | true}:
+                n, p, a = len({x for x in said & true if x[1] == c}), len({x for x in said if x[1] == c}), len({x for x in true if x[1] == c})
+                r = got[model, rule, "class", c]
+                assert (r.hits, r.predicted, r.actual) == (n, p, a)
+                parts += [(n / p if p else 0, n / a)] if a else []
+                seen += 1
+            micro, macro = got[model, rule, "micro", -1], got[model, rule, "macro", -1]
+            assert (micro.hits, micro.predicted, micro.actual) == (len(said & true), len(said), len(true))
+            assert micro.f1 == pytest.approx(2 * len(said & true) / (len(said) + len(true)))
+            assert (macro.precision, macro.recall) == pytest.approx(tuple(sum(x) / len(parts) for x in zip(*parts)))
+            seen += 2
+    assert seen == len(got)
