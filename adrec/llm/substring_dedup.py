@@ -24,6 +24,8 @@ from adrec.llm import words
 from adrec.session import cut_lineage
 
 WINDOW = 50
+SALTS = 16
+"""Tasks over which the stretches that share one window are spread."""
 
 
 def _window_nodes(hashes: words.SpanHasher, window: int) -> np.ndarray:
@@ -103,8 +105,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     source_texts = texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text", "wanted")
     windows = cut_lineage(source_texts.mapInArrow(
         _windows_at(window), f"node long, stretch long, source {kind}, at int, window long"))
-    lowest = windows.groupBy("node", "window").agg(F.min("source").alias("low"), F.max("source").alias("high"))
-    per_stretch = windows.join(lowest, ["node", "window"]).groupBy("node", "stretch").agg(
+    # a passage of very many documents is one window of as many stretches: its lowest source goes to each salt in use
+    salted = windows.withColumn("salt", F.pmod(F.xxhash64("stretch"), F.lit(SALTS)).cast("int"))
+    lowest = salted.groupBy("node", "window").agg(
+        F.min("source").alias("low"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("used")).select(
+        "node", "window", "low", F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(used, s) = 1)")).alias("salt"))
+    per_stretch = salted.join(lowest, ["node", "window", "salt"]).groupBy("node", "stretch").agg(
         F.collect_set(F.struct("at", "low")).alias("lows"))
     branched = branching.join(per_stretch, ["node", "stretch"]).select(
         "doc_id", "text_hash", "first", F.explode(F.filter("lows", lambda x: x["low"] < F.col("doc_id"))).alias("x")).select(
