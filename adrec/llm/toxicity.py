@@ -106,22 +106,45 @@ def votes(batch: pa.RecordBatch, lexicon: list[str]) -> tuple[np.ndarray, np.nda
             np.concatenate([voter[voter >= 0], *(np.full(len(x), len(lexicon) + k) for k, x in enumerate(found))]).astype(np.int64))
 
 
+def _blocks(fired: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The 0/1 matrix in blocks of rows as floats, so that no large float matrix is ever held."""
+    for a in range(0, len(fired), 4096):
+        rows = slice(a, a + 4096)
+        yield rows, fired[rows].astype(np.float32)
+
+
+def _per_row(fired: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([block @ weights for _, block in _blocks(fired)])
+
+
+def _per_voter(fired: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return sum(values[rows] @ block for rows, block in _blocks(fired))
+
+
+def _agreement(fired: np.ndarray, posterior: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """Correlation of every two voters in what the classes, with their voters' rates, leave unexplained."""
+    total = np.zeros((fired.shape[1], fired.shape[1]))
+    for rows, block in _blocks(fired):
+        block -= np.column_stack([1 - posterior[rows], posterior[rows]]).astype(np.float32) @ rate.astype(np.float32)
+        total += block.T @ block
+    scale = np.sqrt(np.diag(total)) + 1e-9
+    return total / scale / scale[:, None]
+
+
 def label_model(fired: np.ndarray, given: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability that each row is toxic, from its voters (0/1 matrix) and its given label."""
-    seen = fired.astype(np.float32)
     trust = np.log(GIVEN_LABEL_RIGHT / (1 - GIVEN_LABEL_RIGHT))
     posterior = np.where(given > 0, GIVEN_LABEL_RIGHT, 1 - GIVEN_LABEL_RIGHT)
-    share = np.ones(seen.shape[1])
+    votes_cast = fired.sum(0, dtype=np.float64)
     for step in range(rounds):
         size = np.array([(1 - posterior).sum(), posterior.sum()])
-        rate = (np.vstack([(1 - posterior) @ seen, posterior @ seen]) + 0.5) / (size[:, None] + 1)
+        toxic = _per_voter(fired, posterior)
+        rate = (np.vstack([votes_cast - toxic, toxic]).clip(0) + 0.5) / (size[:, None] + 1)
         if step % 10 == 0:
-            # what the two classes leave unexplained; a block of k voters that always agree counts once
-            left = seen - np.outer(1 - posterior, rate[0]) - np.outer(posterior, rate[1])
-            scale = np.sqrt((left ** 2).mean(0)) + 1e-9
-            together = (left / scale).T @ (left / scale) / len(seen)
+            # a block of k voters that always agree counts once
+            together = _agreement(fired, posterior, rate)
             share = 1 / np.where(np.abs(together) > 0.3, together ** 2, 0).sum(0).clip(1)
-        log_odds = np.log(size[1] / size[0]) + seen @ (np.log(rate[1] / rate[0]) * share) + np.where(given > 0, trust, -trust)
+        log_odds = np.log(size[1] / size[0]) + _per_row(fired, np.log(rate[1] / rate[0]) * share) + np.where(given > 0, trust, -trust)
         new = 1 / (1 + np.exp(-log_odds.clip(-30, 30)))
         if np.abs(new - posterior).max() < 1e-4:
             return new
@@ -131,13 +154,15 @@ def label_model(fired: np.ndarray, given: np.ndarray, rounds: int = 50) -> np.nd
 
 def train_linear(fired: np.ndarray, target: np.ndarray, rounds: int = 12, ridge: float = 0.3) -> tuple[np.ndarray, float]:
     """(weights, bias) of a logistic classifier on soft labels, by Newton steps with a ridge penalty."""
-    x = np.column_stack([fired, np.ones(len(fired))]).astype(np.float32)
+    x = np.column_stack([fired, np.ones(len(fired), fired.dtype)])
     penalty = np.append(np.full(fired.shape[1], ridge), 1e-3)
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-(x @ weights).clip(-30, 30)))
-        slope = x.T @ (target - guess) - penalty * weights
-        bend = x.T @ (x * (guess * (1 - guess)).astype(np.float32)[:, None]) + np.diag(penalty)
+        guess = 1 / (1 + np.exp(-_per_row(x, weights).clip(-30, 30)))
+        slope = _per_voter(x, target - guess) - penalty * weights
+        bend = np.diag(penalty)
+        for rows, block in _blocks(x):
+            bend = bend + block.T @ (block * (guess[rows] * (1 - guess[rows])).astype(np.float32)[:, None])
         step = np.linalg.solve(bend, slope)
         weights = weights + step
         if np.abs(step).max() < 1e-3:
