@@ -103,7 +103,8 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
     """Rewrite each archive of column ``path`` with one gzip member per record and an index beside it.
 
     Returns the index: page_id, path, offset and length of each member. The input may be one gzip
-    stream or many; it is inflated once, record by record.
+    stream or many; it is inflated once, record by record. A task takes the archives of one partition, and
+    ``write_archives`` returns one in each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (p for batch in batches for p in batch.column("path").to_pylist()):
@@ -122,7 +123,7 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
             names = ("page_id", "path", "offset", "length")
             for a in range(0, len(rows), 10_000):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[a:a + 10_000])], list(names))
-    return cut_lineage(archives.select("path").repartition("path").mapInArrow(run, INDEX))
+    return cut_lineage(archives.select("path").mapInArrow(run, INDEX))
 
 
 def read_members(index: DataFrame, with_payload: bool = True) -> DataFrame:
