@@ -102,9 +102,8 @@ def write_samples(samples: DataFrame, path: str) -> None:
 
 
 def write_quarantine(impressions: DataFrame, path: str) -> None:
-    quarantine(impressions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "reason"
-    ).parquet(path)
+    """Write invalid lines with their ``reason`` by log_hour; rerunning an hour leaves the other hours' lines alone."""
+    write_samples(quarantine(impressions), path)
 
 
 # ---------------------------------------------------------------- labels
