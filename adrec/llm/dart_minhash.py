@@ -10,7 +10,8 @@ Equal texts are one class from the start. Classes that share a band's bucket are
 pairs in small buckets, and in larger ones each member with the bucket's centre, the member that shares most
 buckets with others. While a large bucket holds several components, further members, drawn by hash, are
 compared with those of the other components, until a round finds no link. So a group of thousands of near
-copies costs a few comparisons per member, not all pairs.
+copies costs a few comparisons per member, not all pairs. Texts of large buckets that hold several components even
+then are joined on their rarest shingles, which every similar pair must share, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrec.llm import words
@@ -33,6 +34,10 @@ BANDS, ROWS = 20, 5
 """A pair at 0.8 shares a band with a probability of 0.9996."""
 PAIRWISE = 16
 """In buckets of up to so many texts all pairs are compared."""
+SIZE_STEP = 1.03
+"""Ratio of neighbouring size classes of texts; closer classes need fewer shingles per pair of classes."""
+SALT_ROWS = 512
+"""A shingle that more texts share than this is joined in several parts."""
 BROADCAST_IDS = 4_000_000
 """Ids of documents to compare are broadcast up to this count (32 MB); more are joined by shuffle."""
 
@@ -166,6 +171,61 @@ def _distinct_pairs(rows: DataFrame) -> DataFrame:
     return rows.where("class <> other").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / float(np.log(SIZE_STEP)) + 1e-9)
+
+
+def _rare_shingles(docs: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
+    """(class, component, token, own, other): the shingles by which a text of size class ``own`` meets those of class ``other``.
+
+    A shingle that occurs three times is three tokens. Two texts of a and b tokens and at least ``similarity`` have
+    s / (1 + s) * (a + b) in common. So, in any order that holds for all texts, they share one of the first tokens of
+    each, as many as its size exceeds that overlap, and one more. Rare tokens come first, as few texts share them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.text_slices(batches, max_bytes=1 << 20):
+            first, hashes, weights = shingles(batch.column("text"))
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            cell = np.repeat(np.arange(len(hashes)), weights)
+            layer = np.arange(len(cell)) - np.repeat(np.cumsum(weights) - weights, weights)
+            token = words.mix(hashes[cell] + np.uint64(0x9E3779B97F4A7C15) * layer.astype(np.uint64))
+            size = np.bincount(doc, weights, batch.num_rows).astype(np.int64)
+            rows = batch.select(["class", "component", "version"]).take(pa.array(doc[cell]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(size[doc[cell]]), pa.array(token.view(np.int64))],
+                                             ["class", "component", "version", "size", "token"])
+    kind = placed.schema["class"].dataType.simpleString()
+    # rows that share a doc_id may differ in text
+    texts = docs.select(F.col("doc_id").alias("class"), "text").join(placed, "class").withColumn(
+        "version", F.xxhash64("text")).dropDuplicates(["class", "version"])
+    tokens = cut_lineage(texts.select("class", "component", "version", "text").mapInArrow(
+        run, f"class {kind}, component {kind}, version long, size long, token long"))
+    order = Window.partitionBy("class", "version").orderBy("n", "token")
+    ranked = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")), "token").withColumn("at", F.row_number().over(order))
+    size = F.col("size")
+    other = F.explode(F.sequence(_size_class(F.ceil(size * similarity - 1e-6)), _size_class(F.floor(size / similarity + 1e-6))))
+    least = F.ceil(F.pow(F.lit(SIZE_STEP), "other") * (1 - 1e-9))
+    overlap = F.ceil((size + least) * (similarity / (1 + similarity)) - 1e-6)
+    return ranked.where((F.col("n") > 1) & (F.col("at") <= size * (1 - similarity) + 2)).withColumn("other", other).where(
+        F.col("at") <= size - overlap + 1).select("class", "component", "token", _size_class(size).alias("own"), "other")
+
+
+def _across_components(docs: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
+    """(a, b), a < b: all pairs of ``placed`` (class, component) in different components that can have ``similarity``."""
+    rare = cut_lineage(_rare_shingles(docs, placed, similarity))
+    meeting = ["token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    held = rare.groupBy(*meeting, "component").agg(F.count("*").alias("n")).groupBy("token", "low", "high").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
+    live = cut_lineage(rare.select("class", "component", "own", "other", *meeting).join(held, ["token", "low", "high"]).select(
+        "class", "component", "token", "own", "other", F.col("most.component").alias("most"), F.ceil(F.col("n") / SALT_ROWS).alias("parts")))
+    # of two components one is not the largest; the members of the largest never meet each other
+    some = live.where("component <> most").select(
+        F.col("class"), F.col("component").alias("of"), "token", F.col("own").alias("other"), F.col("other").alias("own"),
+        F.pmod(F.xxhash64("class"), "parts").alias("part"))
+    every = live.select(F.col("class").alias("match"), "component", "token", "own", "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    met = some.join(every, ["token", "own", "other", "part"]).where("component <> of")
+    return _distinct_pairs(met.select("class", F.col("match").alias("other")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class, component, kept): ``class`` names rows of equal text, ``component`` those joined by links
     of at least ``similarity``; both by their smallest doc_id, whose row is ``kept``.
@@ -206,6 +266,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         if found.isEmpty():
             break
         links, tried = cut_lineage(links.unionByName(found)), cut_lineage(tried.unionByName(fresh))
+    mixed = cut_lineage(placed.join(drawn.select("bucket"), "bucket", "left_semi").select("class", "component").distinct())
+    if not mixed.isEmpty():
+        fresh = cut_lineage(_across_components(docs, mixed, similarity).join(tried, ["a", "b"], "left_anti"))
+        found = cut_lineage(verified(fresh, docs, similarity))
+        if not found.isEmpty():
+            component = connected_components(nodes, links.unionByName(found).toDF("src", "dst"))
     return classes.join(component.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "class", F.coalesce("component", "class").alias("component"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "class"), F.lit(False)).alias("kept"))

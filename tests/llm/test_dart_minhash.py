@@ -52,6 +52,21 @@ def test_components_equal_comparing_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component) for r in found)
 
 
+def test_pairs_in_a_large_family_of_less_similar_texts(spark):
+    """Any two texts are at 0.79, just too far apart; 40 pairs begin their own part alike and are at 0.81."""
+    rng = random.Random(11)
+    shared = [f"w{i}" for i in range(204)]
+    own = [[f"o{i}x{k}" for k in range(27)] for i in range(300)]
+    for i in range(0, 80, 2):
+        own[i + 1][:3] = own[i][:3]
+    ids = rng.sample(range(1000), len(own))
+    docs = spark.createDataFrame([(i, " ".join(shared + o)) for i, o in zip(ids, own)], "doc_id long, text string")
+    want = {i: i for i in ids} | {i: min(a, b) for a, b in zip(ids[0:80:2], ids[1:80:2]) for i in (a, b)}
+    assert similarity(shingles(" ".join(shared + own[0])), shingles(" ".join(shared + own[1]))) >= 0.8
+    assert similarity(shingles(" ".join(shared + own[0])), shingles(" ".join(shared + own[2]))) < 0.8
+    assert {r.doc_id: r.component for r in dart_minhash.near_duplicates(docs).collect()} == want
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(3, text), (1, text.upper()), (1, text.upper()), (None, text), (None, "alone"), (4, None), (5, ""), (6, " \n"), (7, "a b"), (8, "A  b")]
