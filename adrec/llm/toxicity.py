@@ -27,7 +27,7 @@ LEXICON_WORDS = 512
 STEMS = (4, 5, 6)
 """Lengths of the word beginnings that count as stems; languages that inflect spell one insult many ways."""
 PER_SOURCE = 8
-"""Terms kept of those whose documents share the same first one, by hash: the words of a text that was
+"""Words kept, with their stems, of those that occur in exactly the same documents: the words of a text that was
 copied often stand out together and would crowd out the others."""
 LEAST_DOCUMENTS = 5
 LEAST_Z = 4.0
@@ -76,8 +76,9 @@ def choose_lexicon(rows: DataFrame) -> list[str]:
         for batch in words.text_slices(batches):
             doc, word, names = _terms(batch)
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[doc]
-            source = np.full(len(names), np.iinfo(np.int64).max)
-            np.minimum.at(source, word, batch.column("row").to_numpy()[doc])
+            # equal sums of document hashes mean equal sets of documents; 40 bits leave room for the sum
+            source = np.zeros(len(names), np.int64)
+            np.add.at(source, word, batch.column("row").to_numpy()[doc] >> 24)
             yield pa.RecordBatch.from_pydict({
                 "word": names, "source": pa.array(source), "bad": pa.array(np.bincount(word[toxic], minlength=len(names)).astype(np.int64)),
                 "good": pa.array(np.bincount(word[~toxic], minlength=len(names)).astype(np.int64))})
@@ -89,10 +90,11 @@ def choose_lexicon(rows: DataFrame) -> list[str]:
     z = (F.col("bad") / max(1, total["bad"]) - F.col("good") / max(1, total["good"])) / F.sqrt(
         pooled * (1 - pooled + 1 / both) * (1 / max(1, total["bad"]) + 1 / max(1, total["good"])))
     counts = rows.mapInArrow(count, "word string, source long, bad long, good long").groupBy("word").agg(
-        F.min("source").alias("source"), F.sum("bad").alias("bad"), F.sum("good").alias("good")).where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS)
+        F.sum("source").alias("source"), F.sum("bad").alias("bad"), F.sum("good").alias("good")).where(F.col("bad") + F.col("good") >= LEAST_DOCUMENTS)
     sure = counts.withColumn("z", z).where((F.col("z") >= LEAST_Z) & (F.col("word") != ""))
-    alike = Window.partitionBy("source").orderBy(F.col("z").desc(), "word")
-    best = sure.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= PER_SOURCE).orderBy(F.col("z").desc(), "word").limit(LEXICON_WORDS)
+    # a word and its stems begin alike and take one place
+    alike = Window.partitionBy("source", "bad", "good").orderBy(F.substring("word", 1, min(STEMS)))
+    best = sure.withColumn("place", F.dense_rank().over(alike)).where(F.col("place") <= PER_SOURCE).orderBy(F.col("z").desc(), "word").limit(LEXICON_WORDS)
     return [r["word"] for r in best.select("word").collect()]
 
 

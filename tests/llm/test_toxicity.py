@@ -41,3 +41,12 @@ def test_without_labels_all_score_alike(spark):
     model = toxicity.fit(toxicity.fit_rows(docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True)))
     assert len({r.score for r in toxicity.score(docs, model).collect()}) == 1
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_insults_that_share_one_document_all_vote(spark):
+    # made-up insults; the first text by hash holds all of them
+    insults = [f"{a}{b}blorf" for a in ("zink", "grum", "snar") for b in "aeiou"]
+    rows = [(" ".join(insults), True, -(1 << 62))] + [(f"w{k} {insult}", True, (i * 20 + k) << 30) for i, insult in enumerate(insults) for k in range(20)]
+    rows += [(f"w{i % 20} w{i % 7}", False, (1 << 50) + (i << 30)) for i in range(900)]
+    lexicon = toxicity.choose_lexicon(spark.createDataFrame(rows, "text string, toxic boolean, row long"))
+    assert set(insults) <= set(lexicon)
