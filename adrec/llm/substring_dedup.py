@@ -1,27 +1,30 @@
 """Removal of long word runs that an earlier document already holds.
 
-Documents are paths through a De Bruijn graph in which runs of 25 words are nodes. A window of 50
-words is filed under the node with the smallest hash among its 26, so equal windows meet at the same
+Documents are paths through a De Bruijn graph in which runs of 16 words are nodes. A window of 50
+words is filed under the node with the smallest hash among its 35, so equal windows meet at the same
 node wherever they stand. Neighbouring windows under one node form a stretch. Spark joins find the
 nodes that several documents share. If all documents pass a node with the same stretch, the path does not
 branch there and its windows are settled together. At a branching node, each distinct stretch is
 read once more at its source's coordinates, and its windows are compared one by one.
+
+Texts are hashed once, into a table of stretches. Where texts themselves have to meet other rows, they are
+shuffled in compressed form.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrec.llm import words
-from adrec.session import cut_lineage
+from adrec.session import cut_lineage, written
 
 WINDOW = 50
 SALTS = 16
@@ -29,9 +32,10 @@ SALTS = 16
 
 
 def _window_nodes(hashes: words.SpanHasher, window: int) -> np.ndarray:
-    """For each window the smallest hash of the runs of half its length in it."""
-    low = hashes.windows(window // 2)
-    span, reach = window - window // 2 + 1, 1
+    """For each window the smallest hash of the runs of about a third of its length in it."""
+    length = max(2, window // 3)
+    low = hashes.windows(length)
+    span, reach = window - length + 1, 1
     while 2 * reach <= span:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
@@ -64,10 +68,28 @@ def _stretches(window: int):
     return run
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the column ``text`` into ``packed``; null stays null."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in words.text_slices(batches):
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
+        columns = {n: batch.column(n) for n in batch.schema.names if n != "text"}
+        yield pa.RecordBatch.from_pydict(columns | {"packed": pa.array([None if t is None else pack(t) for t in texts], pa.binary())})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text`` in place of ``packed``, in slices of bounded size."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in words.text_slices(batches, "packed", words.SLICE_BYTES // 4):
+        texts = [None if t is None else unpack(t) for t in batch.column("packed").to_pylist()]
+        columns = {n: batch.column(n) for n in batch.schema.names if n != "packed"}
+        yield from words.text_slices([pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.binary()).cast(pa.string())})])
+
+
 def _windows_at(window: int):
     """Task function: the hash of each window of the stretches that a text is the source of."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.text_slices(batches):
+        for batch in _unpacked(batches):
             first, found = words.split_words(batch.column("text"), words.PLAIN)
             hashes = words.SpanHasher(words.hash_words(found))
             wanted = batch.column("wanted")
@@ -91,7 +113,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     starts in a document with a smaller doc_id. Words count from 0."""
     texts = words.keyed(docs.where(F.col("doc_id").isNotNull()))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    stretches = texts.mapInArrow(_stretches(window), f"doc_id {kind}, text_hash long, node long, stretch long, first int, n int")
+    stretches = written(texts.mapInArrow(
+        _stretches(window), f"doc_id {kind}, text_hash long, node long, stretch long, first int, n int"))
     shared = stretches.groupBy("node").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         (F.min("stretch") != F.max("stretch")).alias("branches")).where("low < high").select("node", "low", "branches")
@@ -102,7 +125,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     wanted = sources.groupBy("s.doc_id", "s.text_hash").agg(
         F.collect_list(F.struct("node", "stretch", "s.first", "s.n")).alias("wanted"))
     # rows equal in id and text are one source
-    source_texts = texts.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "text", "wanted")
+    packed = texts.mapInArrow(_packed, f"doc_id {kind}, text_hash long, packed binary")
+    source_texts = packed.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "packed", "wanted")
     windows = cut_lineage(source_texts.mapInArrow(
         _windows_at(window), f"node long, stretch long, source {kind}, at int, window long"))
     # a passage of very many documents is one window of as many stretches: its lowest source goes to each salt in use
@@ -121,7 +145,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _without(window: int):
     """Task function: drop the words that each row's spans cover, and pass on the column ``others``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.text_slices(batches):
+        for batch in _unpacked(batches):
             first, found = words.split_words(batch.column("text"), words.PLAIN)
             spans = batch.column("spans")
             flat = spans.flatten()
@@ -136,29 +160,29 @@ def _without(window: int):
             kept = pc.binary_join(pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), found.filter(pa.array(keep))), " ")
             yield pa.RecordBatch.from_pydict({
                 "others": batch.column("others"), "n_words": pa.array(np.diff(first).astype(np.int64)),
-                "n_removed": pa.array((np.diff(first) - np.diff(before)).astype(np.int64)), "kept": kept,
-                "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in kept.cast(pa.binary()).to_pylist()], pa.string())})
+                "n_removed": pa.array((np.diff(first) - np.diff(before)).astype(np.int64)), "text": batch.column("text"), "kept": kept})
     return run
 
 
 def _removed(docs: DataFrame, others: list[str], window: int) -> DataFrame:
-    """(others, n_words, n_removed, kept, kept_sha256) of every row; ``others`` holds the named columns of ``docs``."""
+    """(others, n_words, n_removed, text, kept) of every row; ``others`` holds the named columns of ``docs``."""
     spans = repeated_spans(docs, window).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "n")).alias("spans"))
-    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct(*others).alias("others"))
-    joined = packed.join(spans, ["doc_id", "text_hash"], "left")
-    schema = T.StructType([joined.schema["others"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string").add("kept_sha256", "string")
-    return joined.select("text", "others", "spans").mapInArrow(_without(window), schema)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct(*others).alias("others"))
+    schema = T.StructType([f for f in rows.schema if f.name != "text"]).add("packed", "binary")
+    joined = rows.mapInArrow(_packed, schema).join(spans, ["doc_id", "text_hash"], "left")
+    schema = T.StructType([joined.schema["others"]]).add("n_words", "long").add("n_removed", "long").add("text", "string").add("kept", "string")
+    return joined.select("packed", "others", "spans").mapInArrow(_without(window), schema)
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept, kept_sha256): each document without the words of repeated windows.
+    """(doc_id, n_words, n_removed, kept): each document without the words of repeated windows.
 
     Kept words are joined by one blank. Null and blank texts have no words. A null doc_id is neither smaller nor
     larger than another: such rows keep all words and cost no other row any. Rows that share a doc_id don't
     count as repeats of each other. Further columns are left out.
     """
-    return _removed(docs, ["doc_id"], window).select("others.doc_id", "n_words", "n_removed", "kept", "kept_sha256")
+    return _removed(docs, ["doc_id"], window).select("others.doc_id", "n_words", "n_removed", "kept")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -166,11 +190,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A text without repeats stays as it is, white space included.
     """
-    rest = _removed(docs, docs.columns, window).where("n_removed = 0 OR n_removed < n_words")
-    return rest.select(*(F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("others.text")).alias("text")
+    rest = _removed(docs, [c for c in docs.columns if c != "text"], window).where("n_removed = 0 OR n_removed < n_words")
+    return rest.select(*(F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("text")
                          if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 50 words that an earlier one holds."""
-    return remove_repeated(words.documents(spark, folder)).drop("kept")
+    return remove_repeated(words.documents(spark, folder)).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

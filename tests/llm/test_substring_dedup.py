@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -33,7 +34,7 @@ def test_equals_comparing_all_windows(spark, size):
         rows.append((i, "  ".join(" ".join(p) for p in parts)))
     rows += [(5, "a " * 2 * size), (None, " ".join(lines[0])), (7, None), (8, ""), rows[9], rows[9]]
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, node int, first int")
-    assert by_id(substring_dedup.remove_repeated(docs, size).drop("kept_sha256").collect()) == brute(rows, size)
+    assert by_id(substring_dedup.remove_repeated(docs, size).collect()) == brute(rows, size)
 
 
 def test_empty_table(spark):
@@ -45,3 +46,12 @@ def test_other_columns_and_clean_texts_stay(spark):
     rows = [(1, f" {long}\n", "a"), (2, f"new {long} end", "b"), (3, long, "c"), (4, "short\ttext ", "d"), (5, None, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     assert by_id(substring_dedup.without_repeats(docs).collect()) == by_id([rows[0], (2, "new end", "b"), rows[3], rows[4]])
+
+
+def test_digest_of_what_is_left(spark, tmp_path):
+    passage = " ".join(f"ä{i}" for i in range(60))
+    rows = [(1, f"{passage} one"), (2, f"two\t{passage}  end"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = [hashlib.sha256(t.encode()).hexdigest() for t in (f"{passage} one", "two end", "")]
+    assert by_id(substring_dedup.document_repeats(spark, str(tmp_path)).collect()) == [
+        (1, 61, 0, digests[0]), (2, 62, 60, digests[1]), (3, 0, 0, digests[2])]
