@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,12 @@ class TreeEncoder:
         return np.frombuffer(offsets, np.int32)[:len(ids) + 1], memoryview(data or b"")
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> TreeEncoder:
+    """One encoder a Python worker: its tasks share the vocabulary's tables."""
+    return TreeEncoder(vocabulary)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, extra: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
     """Encode ``text`` of every row and decode it again; ``vocabulary`` is the tokenizer file's text.
 
@@ -130,7 +137,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, extra: tuple[str, ...] =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = TreeEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in words.text_slices(batches, max_bytes=4 << 20):
             first, ids = encoder.encode(batch.column("text"))
             ids = np.ascontiguousarray(ids, "<u4")
