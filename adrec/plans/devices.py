@@ -175,7 +175,7 @@ def install_samples(impressions: DataFrame, conversions: DataFrame, ratio: float
     of the device id and seed, so reruns keep the same devices.
     """
     devices = impressions.where(known_device()).select("dev_id").distinct()
-    installs = conversions.where(F.lower(F.trim("event_type")) == "install").select(
+    installs = conversions.where(F.lower("event_type") == "install").select(
         "request_id", "campaign_id").distinct()
     pos = (
         impressions.where(known_device()).select("dev_id", "request_id", "campaign_id")

@@ -121,7 +121,7 @@ def fresh_impression_keys(impressions: DataFrame, max_age_seconds: int = 86400)
 
 def conversion_events(conversions: DataFrame) -> DataFrame:
     """Distinct (request, campaign, event, conversion hour start) of click and install rows."""
-    ev = F.lower(F.trim("event_type"))
+    ev = F.lower("event_type")
     return (
         conversions.where(ev.isin("click", "install"))
         .select("request_id", "campaign_id", ev.alias("event"),
@@ -157,7 +157,7 @@ def impression_label_join(spark: SparkSession, folder: str) -> DataFrame:
 def cpc_labels(conversions: DataFrame) -> DataFrame:
     """Clicks billed per click (fourth bid field ``2``), one row per request, campaign and hour."""
     q = conversions.where(
-        (F.lower(F.trim("event_type")) == "click") & (adlog.bracket_field("bid_info", 4) == "2")
+        (F.lower("event_type") == "click") & (adlog.bracket_field("bid_info", 4) == "2")
     )
     return q.groupBy("request_id", "campaign_id", "log_hour").agg(
         F.max(adlog.bracket_field("bid_info", 1).try_cast("double")).alias("bid")
@@ -416,8 +416,8 @@ WITH fresh AS (
     AND CAST('0x' || substr(request_id, 1, 8) AS BIGINT) >= {_hour_sql('log_hour')} - 86400
   GROUP BY 1, 2),
 ev AS (
-  SELECT DISTINCT request_id, campaign_id, lower(trim(event_type)) AS event, {_hour_sql('log_hour')} AS h
-  FROM conversions WHERE lower(trim(event_type)) IN ('click', 'install'))
+  SELECT DISTINCT request_id, campaign_id, lower(event_type) AS event, {_hour_sql('log_hour')} AS h
+  FROM conversions WHERE lower(event_type) IN ('click', 'install'))
 SELECT f.request_id, f.campaign_id, f.log_hour,
   CAST(coalesce(max(CASE WHEN e.event = 'click' THEN 1 ELSE 0 END), 0) AS INT) AS click_label,
   CAST(coalesce(max(CASE WHEN e.event = 'install' THEN 1 ELSE 0 END), 0) AS INT) AS install_label
@@ -430,7 +430,7 @@ CPC_CLICK_LABELS_SQL = """
 SELECT request_id, campaign_id, log_hour,
   max(TRY_CAST(trim(string_split(regexp_replace(regexp_replace(bid_info, '^\\s*\\[', ''), '\\]\\s*$', ''), ',')[1]) AS DOUBLE)) AS bid
 FROM conversions
-WHERE lower(trim(event_type)) = 'click'
+WHERE lower(event_type) = 'click'
   AND trim(string_split(regexp_replace(regexp_replace(bid_info, '^\\s*\\[', ''), '\\]\\s*$', ''), ',')[4]) = '2'
 GROUP BY 1, 2, 3
 """

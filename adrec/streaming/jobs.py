@@ -1,31 +1,36 @@
 """Structured Streaming versions of the hourly impression jobs.
 
-Every job is a streaming plan over file streams of the log tables, with a watermark on the
-log-hour event time so operator state stays bounded, and a restartable sink (file sink or
-idempotent ``foreachBatch``). The ``*_stream`` functions build and start the queries; the query
+Log lines may arrive in any order and days late, and every one of them counts. So the jobs keep no
+operator state that a watermark would have to drop. Each micro-batch adds its facts to a table by day,
+and the days that it touches are computed anew from all their facts. A batch that runs again after a
+failure replaces what it wrote before. The ``*_stream`` functions build and start the queries; the query
 functions of ``(spark, folder)`` run one over all rows that have arrived and read its output.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.functions import adlog
 from adrec.plans.devices import DEVICE_FEATURES, finish_device_sets, known_device, raw_device_sets
+from adrec.plans.samples import conversion_events, fresh_impression_keys, label_join
 from adrec.streaming.runner import (
-    latest_version, run_available, run_folder, source_path, stream_table, versioned_sink,
+    read_parts, recomputing_sink, run_available, run_folder, source_path, stream_table, versioned_sink,
 )
 
-# How far behind the newest log hour seen a row may arrive and still be counted.
-LATENESS = "24 hours"
-
 # Window of conversions that label an impression of log hour H: [H, H + 6 h).
 LABEL_HORIZON_HOURS = 6
 
+UNREADABLE = "none"
+"""The day of rows whose log hour or request time can't be read."""
 
-def _hour_ts(col: str = "log_hour"):
-    return F.timestamp_seconds(adlog.hour_start_seconds(col))
+
+def _log_day():
+    day = F.substring("log_hour", 1, 8)
+    return F.when(day.rlike("^[0-9]{8}$"), day).otherwise(UNREADABLE)
 
 
 # ---------------------------------------------------------------- late-row filter
@@ -78,137 +83,144 @@ def stream_late_row_filter(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dedupe
 
 
-def dedupe_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
-                  lateness: str = LATENESS) -> None:
-    """One row per (log_hour, request_id, campaign_id) into a parquet file sink.
+def dedupe_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """One row per (log_hour, request_id, campaign_id) in ``out/rows``, by day of the log hour.
 
-    The key holds the hour's event time, so the dedupe state of an hour is dropped once the
-    watermark passes it; the file sink commits each batch exactly once.
+    Of rows with equal keys the smallest one is kept, so the order of arrival doesn't matter.
     """
+    keys = ["log_hour", "request_id", "campaign_id"]
     rows = stream_table(spark, source, "impressions", files_per_batch)
-    rows = rows.withColumn("hour_ts", F.coalesce(_hour_ts(), F.timestamp_seconds(F.lit(0))))
-    deduped = rows.withWatermark("hour_ts", lateness).dropDuplicates(
-        ["log_hour", "request_id", "campaign_id", "hour_ts"])
-    writer = deduped.drop("hour_ts").writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append")
-    run_available(writer, f"{out}/_checkpoint")
+    rest = [c for c in rows.columns if c not in keys]
+
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", *keys).agg(F.min(F.struct(*rest)).alias("r")).select("day", *keys, "r.*")
+
+    sink = recomputing_sink(f"{out}/facts", f"{out}/rows", smallest, lambda facts, days: smallest(facts.where(F.col("day").isin(days))))
+    run_available(rows.withColumn("day", _log_day()).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
 
 def stream_impression_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per impression and log hour after every row has arrived."""
     out = run_folder(spark, "impression_dedupe")
     dedupe_stream(spark, source_path(folder, "impressions"), out)
-    return spark.read.parquet(f"{out}/rows").select("log_hour", "request_id", "campaign_id", "unit_id", "ad_type")
+    return read_parts(spark, f"{out}/rows", "log_hour string, request_id string, campaign_id string, unit_id string, ad_type string")
 
 
-# ---------------------------------------------------------------- label join
+# ---------------------------------------------------------------- hourly counts
 
 
-def label_events(impressions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """One stream of (request, campaign, impression hour) facts from both logs.
+def hourly_counts_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
+    """Impressions and distinct requests per log hour and unit in ``out/counts``, by day of the log hour."""
+    keys = ["day", "log_hour", "unit_id"]
+
+    def per_request(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys, "request_id").agg(F.count("*").alias("n"))
+
+    def counts(facts: DataFrame, days: list[str]) -> DataFrame:
+        once = facts.where(F.col("day").isin(days)).groupBy(*keys, "request_id").agg(F.sum("n").alias("n"))
+        return once.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count("request_id").alias("requests"))
+
+    rows = stream_table(spark, source, "impressions", files_per_batch).select(_log_day().alias("day"), "log_hour", "unit_id", "request_id")
+    sink = recomputing_sink(f"{out}/facts", f"{out}/counts", per_request, counts)
+    run_available(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
-    A fresh impression gives ``imp = 1`` at its own hour. A click or install logged in hour C can
-    label impressions of hours C - 5 h .. C, so it is copied to those six candidate hours; grouping
-    by (request, campaign, hour) then performs the time-bounded join as one aggregation.
-    """
-    fresh = impressions.where(
-        adlog.is_hex24("request_id")
-        & (adlog.request_seconds("request_id") >= adlog.hour_start_seconds("log_hour") - 86400)
-    ).select(
-        "request_id", "campaign_id", _hour_ts().alias("hour_ts"),
-        F.lit(1).alias("imp"), F.lit(0).alias("click"), F.lit(0).alias("install"),
-    )
-    ev = F.lower(F.trim("event_type"))
-    conv_h = adlog.hour_start_seconds("log_hour")
-    offsets = F.sequence(F.lit(0), F.lit(LABEL_HORIZON_HOURS - 1))
-    conv = conversions.where(ev.isin("click", "install") & conv_h.isNotNull()).select(
-        "request_id", "campaign_id", ev.alias("event"), conv_h.alias("conv_h"),
-        F.explode(offsets).alias("back"),
-    ).select(
-        "request_id", "campaign_id",
-        F.timestamp_seconds(F.col("conv_h") - F.col("back") * 3600).alias("hour_ts"),
-        F.lit(0).alias("imp"),
-        (F.col("event") == "click").cast("int").alias("click"),
-        (F.col("event") == "install").cast("int").alias("install"),
-    )
-    return fresh.unionByName(conv)
+
+def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions and requests per log hour and unit after every row has arrived."""
+    out = run_folder(spark, "hourly_counts")
+    hourly_counts_stream(spark, source_path(folder, "impressions"), out)
+    return read_parts(spark, f"{out}/counts", "log_hour string, unit_id string, rows long, requests long")
+
+
+# ---------------------------------------------------------------- label join
 
 
 def label_join_stream(spark: SparkSession, impressions_source: str, conversions_source: str, out: str,
-                      files_per_batch: int | None = None, lateness: str = LATENESS) -> None:
-    """Update-mode aggregation of label facts per (request, campaign, hour) into a versioned table.
+                      files_per_batch: int | None = None) -> None:
+    """Labelled impressions in ``out/labels``, by the day of their request.
 
-    State for an hour is evicted once the watermark (newest hour seen minus ``lateness``) passes
-    it; impression rows older than that are dropped as late.
+    An impression and its conversions carry the same request id, which begins with the time of the request.
+    So all facts that decide a label lie in one day, whenever and in whichever log they arrive.
     """
     imps = stream_table(spark, impressions_source, "impressions", files_per_batch)
     convs = stream_table(spark, conversions_source, "conversions", files_per_batch)
-    facts = label_events(imps, convs).where("hour_ts IS NOT NULL").withWatermark("hour_ts", lateness)
-    labels = facts.groupBy("request_id", "campaign_id", "hour_ts").agg(
-        F.max("imp").alias("imp"), F.max("click").alias("click_label"), F.max("install").alias("install_label"))
-    writer = labels.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/versions"))
-    run_available(writer, f"{out}/_checkpoint")
+    lines = imps.select("request_id", "campaign_id", "log_hour", F.lit("impression").alias("event_type")).unionByName(
+        convs.select("request_id", "campaign_id", "log_hour", F.lower("event_type").alias("event_type")))
+    day = F.substring(adlog.seconds_to_hour(adlog.request_seconds("request_id")), 1, 8)
+    lines = lines.where(F.col("event_type").isin("impression", "click", "install")).withColumn("day", F.coalesce(day, F.lit(UNREADABLE)))
+
+    def labels(facts: DataFrame, days: list[str]) -> DataFrame:
+        facts = facts.where(F.col("day").isin(days))
+        keys = fresh_impression_keys(facts.where("event_type = 'impression'"))
+        labelled = label_join(keys, conversion_events(facts), LABEL_HORIZON_HOURS)
+        return labelled.withColumn("day", day)
 
+    sink = recomputing_sink(f"{out}/facts", f"{out}/labels", lambda batch: batch.distinct(), labels)
+    run_available(lines.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
-def labelled_samples(spark: SparkSession, versions: str, horizon_end_seconds: int | None = None) -> DataFrame:
+
+def labelled_samples(spark: SparkSession, labels: str, newest_hour: str | None = None) -> DataFrame:
     """The labelled sample table: one row per (request, campaign) at its first impression hour.
 
-    With ``horizon_end_seconds`` (the newest conversion time seen), impressions whose six-hour
-    window is still open are held back, as a live reader would see them.
+    With ``newest_hour``, the last log hour of which all conversions have arrived, impressions whose six hours
+    aren't over by then are left out.
     """
-    cols = ["request_id", "campaign_id", "hour_ts", "imp", "click_label", "install_label"]
-    groups = latest_version(spark, versions, ["request_id", "campaign_id", "hour_ts"], cols).where("imp = 1")
-    if horizon_end_seconds is not None:
-        groups = groups.where(
-            F.unix_timestamp("hour_ts") + LABEL_HORIZON_HOURS * 3600 <= F.lit(horizon_end_seconds))
-    first = groups.groupBy("request_id", "campaign_id").agg(
-        F.min_by(F.struct("hour_ts", "click_label", "install_label"), F.col("hour_ts")).alias("f"))
-    return first.select(
-        "request_id", "campaign_id",
-        adlog.seconds_to_hour(F.unix_timestamp("f.hour_ts")).alias("log_hour"),
-        F.col("f.click_label").cast("int").alias("click_label"),
-        F.col("f.install_label").cast("int").alias("install_label"),
-    )
+    rows = read_parts(spark, labels, "request_id string, campaign_id string, log_hour string, click_label int, install_label int")
+    if newest_hour is None:
+        return rows
+    return rows.where(F.col("log_hour") <= adlog.shift_hour(newest_hour, 1 - LABEL_HORIZON_HOURS))
 
 
 def stream_label_join(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled impressions after every impression and conversion row has arrived."""
     out = run_folder(spark, "label_join")
     label_join_stream(spark, source_path(folder, "impressions"), source_path(folder, "conversions"), out)
-    return labelled_samples(spark, f"{out}/versions")
+    return labelled_samples(spark, f"{out}/labels")
 
 
 # ---------------------------------------------------------------- rolling device sets
 
 
-def rolling_device_stream(spark: SparkSession, source: str, out: str, days: int = 7,
-                          files_per_batch: int | None = None, lateness: str = LATENESS) -> None:
-    """Sliding ``days``-day event-time windows (one per UTC+8 day) of raw device sets.
+def rolling_device_stream(spark: SparkSession, source: str, out: str, days: int = 7, files_per_batch: int | None = None) -> None:
+    """Raw device sets of the ``days`` days up to each end day in ``out/sets``, by end day.
 
-    Each row falls into the ``days`` windows that end on its own day or the following days; a
-    window's state is dropped once the watermark passes its end.
+    A batch's facts are each device's sets of one day. A row that arrives late changes the end days from its own
+    day on, as long as their windows hold it.
     """
+    outs = [name for _, name, _ in DEVICE_FEATURES]
+
+    def shifted(of: set[str], steps: range) -> set[str]:
+        dates = [datetime.strptime(d, "%Y%m%d") for d in of]
+        return {(d + timedelta(days=i)).strftime("%Y%m%d") for d in dates for i in steps}
+
+    def merged(facts: DataFrame, touched: list[str]) -> DataFrame:
+        changed = shifted(set(touched), range(days))
+        needed = facts.where(F.col("day").isin(shifted(changed, range(1 - days, 1))))
+        date = F.to_date("day", "yyyyMMdd")
+        end_days = F.transform(F.sequence(date, F.date_add(date, days - 1)), lambda d: F.date_format(d, "yyyyMMdd"))
+        held = needed.withColumn("end_day", F.explode(F.filter(end_days, lambda d: d.isin(changed))))
+        return held.groupBy(F.col("end_day").alias("day"), "dev_id").agg(
+            *(F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in outs))
+
     rows = stream_table(spark, source, "impressions", files_per_batch)
-    rows = rows.where(known_device()).withColumn("hour_ts", _hour_ts()).where("hour_ts IS NOT NULL")
-    rows = rows.withWatermark("hour_ts", lateness).withColumn(
-        "win", F.window("hour_ts", f"{days} days", "1 day", "16 hours"))
-    sets = raw_device_sets(rows, ["win", "dev_id"]).withColumn("win_end", F.col("win.end")).drop("win")
-    writer = sets.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/versions"))
-    run_available(writer, f"{out}/_checkpoint")
+    rows = rows.where(known_device() & F.col("log_hour").rlike("^[0-9]{10}$")).withColumn("day", _log_day())
+    sink = recomputing_sink(f"{out}/facts", f"{out}/sets", lambda batch: raw_device_sets(batch, ["day", "dev_id"]), merged)
+    run_available(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
 
-def daily_device_sets(spark: SparkSession, versions: str, first_day: str, last_day: str) -> DataFrame:
+def daily_device_sets(spark: SparkSession, sets: str, first_day: str, last_day: str) -> DataFrame:
     """Current device sets per end day (``yyyyMMdd``, UTC+8) in a range, cleaned and capped."""
-    outs = [out for _, out, _ in DEVICE_FEATURES]
-    raw = latest_version(spark, versions, ["win_end", "dev_id"], ["win_end", "dev_id", *outs])
-    end_day = adlog.seconds_to_hour(F.unix_timestamp("win_end") - 1).substr(1, 8)
-    raw = raw.withColumn("end_day", end_day).where(F.col("end_day").between(first_day, last_day))
-    return finish_device_sets(raw.drop("win_end"), ["end_day", "dev_id"])
+    columns = "".join(f", {out} array<string>" for _, out, _ in DEVICE_FEATURES)
+    raw = read_parts(spark, sets, f"day string, dev_id string{columns}").withColumnRenamed("day", "end_day")
+    return finish_device_sets(raw.where(F.col("end_day").between(first_day, last_day)), ["end_day", "dev_id"])
 
 
 def stream_rolling_device_features(spark: SparkSession, folder: str, first_day: str = "20260301",
                                    last_day: str = "20260307") -> DataFrame:
+    """Seven-day device sets of every end day in a range after every row has arrived."""
     out = run_folder(spark, "rolling_device_features")
     rolling_device_stream(spark, source_path(folder, "impressions"), out)
-    return daily_device_sets(spark, f"{out}/versions", first_day, last_day)
+    return daily_device_sets(spark, f"{out}/sets", first_day, last_day)
 
 
 # Reference SQL for the whole-stream results.

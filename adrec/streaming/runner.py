@@ -1,10 +1,11 @@
 """Structured Streaming plumbing shared by the streaming jobs.
 
 * ``stream_table`` reads a table folder (or file) as a file stream with its declared schema.
-* ``versioned_sink`` is a ``foreachBatch`` writer for update-mode aggregations: each micro-batch
-  lands in its own ``batch_id`` partition, written with dynamic partition overwrite, so a batch
-  replayed after a failure replaces its own earlier attempt instead of adding rows.
-* ``latest_version`` reads such a table back as one row per key: the newest batch's row.
+* ``versioned_sink`` is a ``foreachBatch`` writer that puts each micro-batch into its own ``batch_id``
+  partition with dynamic partition overwrite, so a batch replayed after a failure replaces its own
+  earlier attempt instead of adding rows.
+* ``recomputing_sink`` stores the facts of each batch in the same way and computes the days that they
+  touch anew; ``read_parts`` reads its result.
 * ``run_available`` runs a query over everything that has arrived and waits for it to finish.
 
 Offsets and operator state live in the query's checkpoint folder, so a restarted query resumes
@@ -14,20 +15,29 @@ after its last committed batch.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from adrec.session import checkpoint_folder
 from adrec.sources.tables import DECLARED, table_path
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -73,15 +83,42 @@ def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_version(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` from a versioned table: the values written by the newest batch.
+def _by_day(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` in partitions, in place of those partitions' earlier rows; large ones are split over tasks."""
+    (
+        rows.hint("rebalance", *columns).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    )
+
+
+def recomputing_sink(facts: str, result: str, to_facts: Callable[[DataFrame], DataFrame],
+                     to_result: Callable[[DataFrame, list[str]], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that keeps a result by ``day`` right for rows in any order.
 
-    ``max_by`` over a struct is a hash aggregate with map-side combine; no sort of the table.
+    ``to_facts`` shrinks a batch to what the result needs, with a column ``day``. These facts are stored by day and
+    batch. ``to_result`` then gets all facts so far and the days of this batch, and returns the result's rows for
+    every ``day`` that they change. These days must only ever gain rows or change them, never lose all.
     """
-    t = spark.read.parquet(path)
-    rest = [c for c in columns if c not in keys]
-    best = t.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = to_facts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _by_day(new, facts, "day", "batch_id")
+        # the declared schema keeps days as text
+        known = batch.sparkSession.read.schema(new.schema).parquet(facts)
+        days = [r["day"] for r in known.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if days:
+            _by_day(to_result(known.drop("batch_id"), days), result, "day")
+
+    return write
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of a result kept by day; no rows where none has been written yet."""
+    columns = T.StructType.fromDDL(schema).fieldNames()
+    declared = schema if "day" in columns else f"{schema}, day string"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], declared).select(*columns)
+    return spark.read.schema(declared).parquet(path).select(*columns)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -71,7 +71,7 @@ def test_label_join_restart_equals_batch(spark):
     _land(conv_drops[1], csrc)
     jobs.label_join_stream(spark, isrc, csrc, out)
     jobs.label_join_stream(spark, isrc, csrc, out)
-    got = jobs.labelled_samples(spark, f"{out}/versions")
+    got = jobs.labelled_samples(spark, f"{out}/labels")
     want = samples.label_join(samples.fresh_impression_keys(imps), samples.conversion_events(convs))
     _same(got, want)
 
@@ -109,3 +109,43 @@ def test_rolling_device_stream_equals_batch(spark):
 
 def test_late_filter_whole_stream_matches_sql(spark, folder, duck):
     assert_same(jobs.stream_late_row_filter(spark, folder), duck, jobs.LATE_FILTER_SQL)
+
+
+def _in_reverse(spark, name, folder):
+    """A copy of the table as four files, newest hours first, so that a stream of one file a batch reads them backwards."""
+    rows = read_table(spark, SMALL, name)
+    hours = sorted(r[0] for r in rows.select("log_hour").distinct().collect())
+    for i in range(4):
+        part = hours[len(hours) * (3 - i) // 4:len(hours) * (4 - i) // 4]
+        staged = os.path.join(folder, f"_{name}{i}")
+        rows.where(F.col("log_hour").isin(part)).coalesce(1).write.parquet(staged)
+        _land(staged, os.path.join(folder, name))
+        for file in os.listdir(os.path.join(folder, name)):
+            if file.startswith(f"{name}{i}-"):  # the stream takes files by age
+                os.utime(os.path.join(folder, name, file), (1700000000 + i, 1700000000 + i))
+    return os.path.join(folder, name)
+
+
+def test_streams_equal_batch_jobs_when_the_newest_file_comes_first(spark, tmp_path):
+    imps, convs = _in_reverse(spark, "impressions", str(tmp_path)), _in_reverse(spark, "conversions", str(tmp_path))
+    whole = read_table(spark, SMALL, "impressions")
+    out = str(tmp_path)
+    jobs.label_join_stream(spark, imps, convs, f"{out}/joined", files_per_batch=1)
+    _same(jobs.labelled_samples(spark, f"{out}/joined/labels"), samples.impression_label_join(spark, SMALL))
+    jobs.dedupe_stream(spark, imps, f"{out}/deduped", files_per_batch=1)
+    keys = ["log_hour", "request_id", "campaign_id"]
+    _same(spark.read.parquet(f"{out}/deduped/rows").select(*keys), whole.select(*keys).distinct())
+    jobs.rolling_device_stream(spark, imps, f"{out}/rolling", files_per_batch=1)
+    _same(jobs.daily_device_sets(spark, f"{out}/rolling/sets", "20260301", "20260307"), devices.rolling_device_sets(whole, "20260301", "20260307"))
+    jobs.hourly_counts_stream(spark, imps, f"{out}/counted", files_per_batch=1)
+    _same(spark.read.parquet(f"{out}/counted/counts").drop("day"), samples.hourly_unit_counts(spark, SMALL))
+    assert len(os.listdir(f"{out}/counted/_checkpoint/commits")) >= 8  # four batches, each with its checksum
+
+
+def test_open_impressions_can_be_left_out(spark, tmp_path):
+    rows = [("a", "1", "2026030110", 0, 0, "20260301"), ("b", "1", "2026030111", 1, 0, "20260301")]
+    spark.createDataFrame(rows, "request_id string, campaign_id string, log_hour string, click_label int, install_label int, day string").write.partitionBy(
+        "day").parquet(f"{tmp_path}/labels")
+    closed = jobs.labelled_samples(spark, f"{tmp_path}/labels", newest_hour="2026030115")
+    assert [r.request_id for r in closed.collect()] == ["a"]
+    assert jobs.labelled_samples(spark, f"{tmp_path}/nothing").count() == 0
