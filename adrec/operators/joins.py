@@ -49,3 +49,40 @@ def full_join_sides(left_keys: DataFrame, right_keys: DataFrame, key: str) -> Da
         .otherwise(F.lit("right_only"))
     )
     return j.select(key, side.alias("side"))
+
+
+HOT_SHARE = 0.001
+"""A key is hot if at least this share of all rows has it; so there are at most a thousand hot keys."""
+HOT_ROWS = 10_000
+"""A key with fewer rows is never hot."""
+PARTNER_ROWS = 1_000_000
+"""Partners of hot keys up to this number are broadcast."""
+SALTS = 64
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE, least: int = HOT_ROWS) -> DataFrame:
+    """The values of ``keys`` that at least ``share`` of all rows, and ``least`` rows, have."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    return counted.where(F.col("_n") >= max(least, share * total)).select(*keys)
+
+
+def hot_cold_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner",
+                  most: int = PARTNER_ROWS) -> DataFrame:
+    """``rows`` joined with ``partners`` on ``keys`` without a task that gets all rows of a frequent key.
+
+    Rows with one of the ``hot`` keys (see ``hot_keys``) stay where they are and meet their partners by broadcast.
+    If these are more than ``most``, both sides are shuffled with a salt instead. All other rows are joined by
+    a plain shuffle. ``how`` is ``inner`` or ``left``. ``rows`` is read twice and should be a stored table.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unknown kind of join: {how}")
+    keys, hot = list(keys), F.broadcast(hot.select(*keys))
+    frequent, wanted = rows.join(hot, keys, "left_semi"), partners.join(hot, keys, "left_semi")
+    if wanted.limit(most + 1).count() <= most:
+        joined = frequent.join(F.broadcast(wanted), keys, how)
+    else:
+        salted = frequent.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+        copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined.unionByName(rows.join(hot, keys, "left_anti").join(partners, keys, how))

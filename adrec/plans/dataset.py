@@ -335,9 +335,9 @@ def _positioned(spark, folder):
     return group_positions(inter, ["user_id"], split_order(), "pos")
 
 
-def split_by_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def with_ratio_split(inter: DataFrame) -> DataFrame:
     """8:1:1 per user in time order; parts too small to round to one row get one while train can spare it."""
-    p = _positioned(spark, folder)
+    p = group_positions(inter, ["user_id"], split_order(), "pos")
     n = F.col("group_rows")
     tenth = F.floor(n / 10)
     small = (tenth == 0) & (n > 0)
@@ -348,6 +348,11 @@ def split_by_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("user_id", "item_id", "timestamp", split.alias("split"))
 
 
+def split_by_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """All interactions with both ids, split 8:1:1 per user in time order."""
+    return with_ratio_split(drop_null_ids(read_table(spark, folder, "interactions")))
+
+
 def leave_one_out_split(spark: SparkSession, folder: str) -> DataFrame:
     p = _positioned(spark, folder)
     n, pos = F.col("group_rows"), F.col("pos")
