@@ -12,16 +12,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrec.operators.ordered import running_sums
-from adrec.operators.vectors import cosine_topk
+from adrec.session import cut_lineage
 from adrec.sources.tables import read_table
 
 TOP_CLASSES = 20
 
 
-def top_classes(pred: DataFrame, k: int = TOP_CLASSES, id_col: str = "id") -> DataFrame:
+def video_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """(model, id, class, score) of all models' video classes. Lines whose scores and classes differ in number are
+    left out; of several scores of a class the highest counts."""
+    lines = read_table(spark, folder, "video_scores").where(F.size("class_indexes") == F.size("scores"))
+    cells = lines.select("model", F.col("video_id").alias("id"), F.explode(F.arrays_zip("class_indexes", "scores")).alias("x"))
+    return cells.groupBy("model", "id", F.col("x.class_indexes").alias("class")).agg(F.max("x.scores").alias("score"))
+
+
+def video_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, class): the true classes of every video that has one."""
+    return read_table(spark, folder, "video_labels").select(F.col("video_id").alias("id"), F.explode("classes").alias("class")).distinct()
+
+
+def top_classes(pred: DataFrame, k: int = TOP_CLASSES, ids: tuple[str, ...] = ("id",)) -> DataFrame:
     """The ``k`` best classes per id (score desc, class asc). ``row_number() <= k`` lets Spark
     keep a partial top-k per task before the shuffle."""
-    w = Window.partitionBy(id_col).orderBy(F.desc("score"), F.asc("class"))
+    w = Window.partitionBy(*ids).orderBy(F.desc("score"), F.asc("class"))
     return pred.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
@@ -40,40 +53,13 @@ def blend(predictions: DataFrame, weights: dict[str, float], k: int = TOP_CLASSE
     return top_classes(summed, k)
 
 
-def popularity_scores(interactions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Item popularity (interaction count over the largest count) for each candidate (user, item)."""
-    counts = interactions.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count("*").alias("n"))
-    top = counts.agg(F.max("n")).first()[0] or 1
-    return candidates.join(counts, "item_id", "left").select(
-        "user_id", "item_id", (F.coalesce(F.col("n"), F.lit(0)) / float(top)).alias("score"))
-
-
-def prediction_blend(spark: SparkSession, folder: str, ranker_weight: float = 0.7,
-                     popularity_weight: float = 0.3) -> DataFrame:
-    """Per user, the 20 best candidate items by a blend of the ranker's scores and item popularity."""
-    scored = read_table(spark, folder, "scored_items")
-    scored = scored.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    pop = popularity_scores(read_table(spark, folder, "interactions"), scored.select("user_id", "item_id"))
-    preds = scored.select(F.lit("ranker").alias("model"), "user_id", "item_id", "score").unionByName(
-        pop.select(F.lit("popularity").alias("model"), "user_id", "item_id", "score"))
-    preds = preds.select("model", F.col("user_id").alias("id"), F.col("item_id").alias("class"), "score")
-    out = blend(preds, {"ranker": ranker_weight, "popularity": popularity_weight})
-    return out.select(F.col("id").alias("user_id"), "rank", F.col("class").alias("item_id"), "score")
-
-
-# ---------------------------------------------------------------- kNN class scores
-
-
-def knn_class_scores(vectors: DataFrame, k: int = 20, temperature: float = 0.07) -> DataFrame:
-    """(id, class, score): each vector's share of its ``k`` nearest neighbours' vote per label,
-    votes weighted by exp(cosine / T). A multi-class prediction built from the embeddings alone."""
-    nn = cosine_topk(vectors, k)
-    labels = vectors.select(F.col("vec_id").alias("neighbor_id"), F.col("label").alias("class"))
-    votes = nn.join(labels, "neighbor_id").where(F.col("class").isNotNull())
-    per = votes.groupBy("vec_id", "class").agg(F.sum(F.exp(F.col("cosine") / temperature)).alias("w"))
-    tot = per.groupBy("vec_id").agg(F.sum("w").alias("t"))
-    return per.join(tot, "vec_id").select(
-        F.col("vec_id").alias("id"), "class", (F.col("w") / F.col("t")).alias("score"))
+def prediction_blend(spark: SparkSession, folder: str, weights: dict[str, float] | None = None) -> DataFrame:
+    """The 20 best classes of every video by the weighted mean of the models' scores; all models weigh the same unless
+    ``weights`` says otherwise."""
+    scores = video_scores(spark, folder)
+    if weights is None:
+        weights = {r["model"]: 1.0 for r in scores.select("model").distinct().collect()}
+    return blend(scores, weights).select(F.col("id").alias("video_id"), "rank", F.col("class").alias("class_index"), "score")
 
 
 def prediction_lists(pred: DataFrame, k: int = TOP_CLASSES) -> DataFrame:
@@ -102,9 +88,9 @@ def predictions_to_rows(lists: DataFrame, places: int = 6) -> DataFrame:
 
 
 def video_predictions_to_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Text rows of the top-20 kNN class predictions of every embedded item."""
-    pred = knn_class_scores(read_table(spark, folder, "embeddings"))
-    return predictions_to_rows(prediction_lists(pred))
+    """One text row per video with its 20 best classes by the blend of all models."""
+    blended = prediction_blend(spark, folder).select(F.col("video_id").alias("id"), F.col("class_index").alias("class"), "score")
+    return predictions_to_rows(prediction_lists(blended)).withColumnRenamed("id", "video_id")
 
 
 # ---------------------------------------------------------------- multi-label metrics
@@ -127,51 +113,84 @@ def _ranked_precision(rows: DataFrame, group: list[str]) -> DataFrame:
     return r.select(*rows.columns, F.col("cum_rel").alias("hits"), F.col("cum_one").alias("pos"))
 
 
+def judged_examples(pred: DataFrame, truth: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scores, truth) of the ids that a model scored and that have a true class.
+
+    ``scores`` is (model, id, class, score, rel) with rel 1 for a true class, else 0; ``truth`` is (model, id, class).
+    """
+    truth = truth.select("id", "class").distinct()
+    scores = pred.join(truth.select("id").distinct(), "id", "left_semi")
+    of_model = scores.select("model", "id").distinct().join(truth, "id").select("model", "id", "class")
+    marked = scores.join(of_model.withColumn("rel", F.lit(1.0)), ["model", "id", "class"], "left")
+    return cut_lineage(marked.withColumn("rel", F.coalesce("rel", F.lit(0.0)))), cut_lineage(of_model)
+
+
 def multilabel_metrics(pred: DataFrame, truth: DataFrame, k: int = TOP_CLASSES) -> DataFrame:
-    """(metric, class, value) for class scores ``pred(id, class, score)`` against ``truth(id, class)``.
+    """(model, metric, class, value) for class scores ``pred(model, id, class, score)`` against ``truth(id, class)``.
 
     * ``hit_at_one``: share of ids whose best class is a true class.
     * ``perr``: precision of each id's top m classes, m its number of true classes, averaged.
     * ``gap``: average precision of all ids' top-``k`` predictions pooled and ranked together,
       over the total number of true labels.
     * ``average_precision`` per class over that class's ranked scores, and their mean ``map``.
-    Ids without any true class are skipped.
+    A model is judged on the ids that it scored and that have a true class.
     """
-    truth = truth.select("id", "class").distinct().withColumn("rel", F.lit(1.0))
-    m = truth.groupBy("id").agg(F.count("*").alias("m"))
-    scored = top_classes(pred.join(m, "id", "left_semi"), k)
-    scored = scored.join(truth, ["id", "class"], "left").withColumn("rel", F.coalesce("rel", F.lit(0.0)))
-    per_id = scored.join(m, "id").groupBy("id").agg(
-        F.max(F.when(F.col("rank") == 1, F.col("rel"))).alias("hit1"),
-        (F.sum(F.when(F.col("rank") <= F.col("m"), F.col("rel")).otherwise(0.0)) / F.first("m")).alias("perr"),
-    )
-    ids = m.count()
-    positives = truth.count()
-    head = per_id.agg(
-        (F.sum(F.coalesce("hit1", F.lit(0.0))) / F.lit(ids)).alias("hit_at_one"),
-        (F.sum("perr") / F.lit(ids)).alias("perr"))
-    pooled = _ranked_precision(scored.select("id", "class", "score", "rel"), [])
-    gap = pooled.agg((F.sum(F.col("rel") * F.col("hits") / F.col("pos")) / F.lit(positives)).alias("gap"))
-    per_class_pos = truth.groupBy("class").agg(F.count("*").alias("n_pos"))
-    all_pred = pred.join(m, "id", "left_semi").join(truth, ["id", "class"], "left").withColumn(
-        "rel", F.coalesce("rel", F.lit(0.0)))
-    curve = _ranked_precision(all_pred.select("id", "class", "score", "rel"), ["class"])
-    ap = curve.groupBy("class").agg(F.sum(F.col("rel") * F.col("hits") / F.col("pos")).alias("s")).join(
-        per_class_pos, "class", "right").select(
-        "class", (F.coalesce("s", F.lit(0.0)) / F.col("n_pos")).alias("ap"))
-    ap = ap.cache()
-    rows = [
-        head.select(F.lit("hit_at_one").alias("metric"), F.lit(None).cast("int").alias("class"),
-                    F.col("hit_at_one").alias("value")),
-        head.select(F.lit("perr"), F.lit(None).cast("int"), F.col("perr")),
-        gap.select(F.lit("gap"), F.lit(None).cast("int"), F.col("gap")),
-        ap.agg(F.avg("ap")).select(F.lit("map"), F.lit(None).cast("int"), F.col("avg(ap)")),
-        ap.select(F.lit("average_precision"), F.col("class").cast("int"), F.col("ap")),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionAll(r)
-    return out
+    scores, truth = judged_examples(pred, truth)
+    m = truth.groupBy("model", "id").agg(F.count("*").alias("m"))
+    best = top_classes(scores, k, ("model", "id"))
+    per_id = best.join(m, ["model", "id"]).groupBy("model", "id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("rel"))).alias("hit_at_one"),
+        (F.sum(F.when(F.col("rank") <= F.col("m"), F.col("rel")).otherwise(0.0)) / F.first("m")).alias("perr"))
+    head = per_id.groupBy("model").agg(F.avg("hit_at_one").alias("hit_at_one"), F.avg("perr").alias("perr"))
+    precisions = F.sum(F.col("rel") * F.col("hits") / F.col("pos"))
+    pooled = _ranked_precision(best.select("model", "id", "class", "score", "rel"), ["model"]).groupBy("model").agg(precisions.alias("s"))
+    gap = pooled.join(truth.groupBy("model").agg(F.count("*").alias("n")), "model").select("model", (F.col("s") / F.col("n")).alias("gap"))
+    ap = _ranked_precision(scores, ["model", "class"]).groupBy("model", "class").agg(precisions.alias("s")).join(
+        truth.groupBy("model", "class").agg(F.count("*").alias("n")), ["model", "class"], "right").select(
+        "model", F.col("class").cast("int").alias("class"), (F.coalesce("s", F.lit(0.0)) / F.col("n")).alias("value"))
+    ap = cut_lineage(ap)
+    whole = head.join(gap, "model").join(ap.groupBy("model").agg(F.avg("value").alias("map")), "model")
+    return whole.unpivot("model", ["hit_at_one", "perr", "gap", "map"], "metric", "value").select(
+        "model", "metric", F.lit(None).cast("int").alias("class"), "value").unionByName(
+        ap.select("model", F.lit("average_precision").alias("metric"), "class", "value"))
+
+
+def class_curves(pred: DataFrame, truth: DataFrame, precision: float = 0.5) -> DataFrame:
+    """(model, scope, class_index, aupr, auc, recall_at_fdr): how well scores separate the ids that have a class.
+
+    Each class that is true for some id is judged on all of the model's ids; one that isn't scored counts as 0
+    there. ``aupr`` joins the cuts by straight lines from recall 0 at precision 1, ``auc`` counts ties half and is
+    null if every id has the class, ``recall_at_fdr`` is the highest recall of a cut with at least ``precision``.
+    Scope ``class`` has these rows; ``mean``, ``median`` and ``variance`` sum each model's up, with class_index -1. Ids with equal
+    scores are one row of the running sums, and these are spread over tasks, so a class may have any number of ids.
+    """
+    scores, truth = judged_examples(pred, truth)
+    size = truth.groupBy("model").agg(F.countDistinct("id").alias("ids"))
+    total = truth.groupBy("model", "class").agg(F.count("*").cast("double").alias("p")).join(size, "model").select(
+        "model", "class", "p", (F.col("ids") - F.col("p")).alias("n"))
+    scored = scores.groupBy("model", "class", "score").agg(F.sum("rel").alias("pos"), F.sum(1 - F.col("rel")).alias("neg")).join(
+        total.select("model", "class"), ["model", "class"])
+    listed = scored.groupBy("model", "class").agg(F.sum("pos").alias("sp"), F.sum("neg").alias("sn"))
+    rest = total.join(listed, ["model", "class"], "left").select("model", "class", F.lit(0.0).alias("score"), *(
+        (F.col(a) - F.coalesce(b, F.lit(0.0))).alias(c) for a, b, c in (("p", "sp", "pos"), ("n", "sn", "neg"))))
+    cuts = scored.unionByName(rest).groupBy("model", "class", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where("pos + neg > 0")
+    run = running_sums(cuts, [F.col("model"), F.col("class"), F.desc("score")], ["pos", "neg"])
+    start = run.groupBy("model", "class").agg(*(F.min(F.col(f"cum_{c}") - F.col(c)).alias(f"{c}_0") for c in ("pos", "neg")))
+    run = run.join(start, ["model", "class"]).join(total, ["model", "class"])
+    hits, false = (F.col(f"cum_{c}") - F.col(f"{c}_0") for c in ("pos", "neg"))
+    hits_before, before = hits - F.col("pos"), hits + false - F.col("pos") - F.col("neg")
+    held, held_before = hits / (hits + false), F.when(before > 0, hits_before / before).otherwise(1.0)
+    area = F.sum(F.col("pos") * (F.col("n") - false + F.col("neg") / 2))
+    per_class = cut_lineage(run.groupBy("model", "class", "p", "n").agg(
+        F.sum(F.col("pos") / F.col("p") * (held + held_before) / 2).alias("aupr"), area.alias("a"),
+        F.coalesce(F.max(F.when(held >= precision, hits / F.col("p"))), F.lit(0.0)).alias("recall_at_fdr")).select(
+        "model", F.lit("class").alias("scope"), F.col("class").cast("int").alias("class_index"), "aupr",
+        F.when(F.col("n") > 0, F.col("a") / (F.col("p") * F.col("n"))).alias("auc"), "recall_at_fdr"))
+    rows = per_class
+    for scope, of in (("mean", F.avg), ("median", F.median), ("variance", F.var_pop)):
+        rows = rows.unionByName(per_class.groupBy("model").agg(*(of(c).alias(c) for c in ("aupr", "auc", "recall_at_fdr"))).select(
+            "model", F.lit(scope).alias("scope"), F.lit(-1).alias("class_index"), "aupr", "auc", "recall_at_fdr"))
+    return rows
 
 
 def f1_report(scores: DataFrame, truth: DataFrame, threshold: float = 0.5, best: int = 3) -> DataFrame:
@@ -210,18 +229,15 @@ def f1_report(scores: DataFrame, truth: DataFrame, threshold: float = 0.5, best:
 
 
 def multilabel_f1_report(spark: SparkSession, folder: str) -> DataFrame:
-    """F1 report of all models' video classes. Lines whose scores and classes differ in number are left out;
-    of several scores of a class the highest counts."""
-    lines = read_table(spark, folder, "video_scores").where(F.size("class_indexes") == F.size("scores"))
-    cells = lines.select("model", F.col("video_id").alias("id"), F.explode(F.arrays_zip("class_indexes", "scores")).alias("x"))
-    scores = cells.groupBy("model", "id", F.col("x.class_indexes").alias("class")).agg(F.max("x.scores").alias("score"))
-    truth = read_table(spark, folder, "video_labels").select(F.col("video_id").alias("id"), F.explode("classes").alias("class"))
-    return f1_report(scores, truth)
+    """F1 report of all models' video classes."""
+    return f1_report(video_scores(spark, folder), video_classes(spark, folder))
 
 
 def multilabel_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Multi-label metrics of kNN class predictions against each embedded item's label."""
-    emb = read_table(spark, folder, "embeddings")
-    pred = knn_class_scores(emb)
-    truth = emb.where(F.col("label").isNotNull()).select(F.col("vec_id").alias("id"), F.col("label").alias("class"))
-    return multilabel_metrics(pred, truth)
+    """Hit at one, precision at equal recall, GAP and average precision of every model's video classes."""
+    return multilabel_metrics(video_scores(spark, folder), video_classes(spark, folder))
+
+
+def multilabel_class_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision-recall area, ROC area and recall at a false discovery rate of every model's video classes."""
+    return class_curves(video_scores(spark, folder), video_classes(spark, folder))

@@ -10,11 +10,11 @@ from adrec.plans import captions as C
 
 # Made-up texts for the test, including an empty reply and a reply shorter than four words.
 PAIRS = [
-    ("the cat sat on the mat", "the cat is on the mat"),
-    ("a b c d e f g", "a b c x e f"),
-    ("hello", "hello there my friend"),
-    ("", "nothing matches"),
-    ("the the the the", "the cat"),
+    ("the cat sat on the mat", ["the cat is on the mat", "there is a cat on the mat the mat"]),
+    ("a b c d e f g", ["a b c x e f"]),
+    ("hello", ["hello there my friend", "", "friend"]),
+    ("", ["nothing matches"]),
+    ("the the the the", ["the cat", "the the", "a dog and the cat"]),
 ]
 
 
@@ -43,52 +43,50 @@ def test_bit_parallel_lcs_matches_dynamic_programming():
 
 
 def _brute(pairs):
-    toks = [(_toks(c), _toks(r)) for c, r in pairs]
+    toks = [(_toks(c), [_toks(r) for r in rs]) for c, rs in pairs]
     out = {}
     logs = 0.0
-    clen, rlen = sum(len(c) for c, _ in toks), sum(len(r) for _, r in toks)
+    clen = sum(len(c) for c, _ in toks)
+    rlen = sum(min((abs(len(r) - len(c)), len(r)) for r in rs)[1] for c, rs in toks)
     bp = 1.0 if clen > rlen else math.exp(1 - rlen / clen)
     for n in range(1, 5):
-        m = sum(sum(min(v, _grams(r, n)[g]) for g, v in _grams(c, n).items()) for c, r in toks)
+        m = sum(min(v, max(_grams(r, n)[g] for r in rs)) for c, rs in toks for g, v in _grams(c, n).items())
         t = sum(max(len(c) - n + 1, 0) for c, _ in toks)
         logs += math.log((m + 1e-15) / (t + 1e-9))
         out[f"bleu_{n}"] = bp * math.exp(logs / n)
     rouge = []
-    for c, r in toks:
-        lcs = _lcs_dp(c, r)
-        if lcs == 0:
-            rouge.append(0.0)
-        else:
-            p, rc = lcs / len(c), lcs / len(r)
-            rouge.append((1 + 1.2 ** 2) * p * rc / (rc + 1.2 ** 2 * p))
+    for c, rs in toks:
+        p = max(_lcs_dp(c, r) / len(c) if c else 0 for r in rs)
+        rc = max(_lcs_dp(c, r) / len(r) if r else 0 for r in rs)
+        rouge.append((1 + 1.2 ** 2) * p * rc / (rc + 1.2 ** 2 * p) if p else 0.0)
     out["rouge_l"] = sum(rouge) / len(rouge)
     docs = len(toks)
-    dfs = [Counter(g for _, r in toks for g in _grams(r, n)) for n in range(1, 5)]
+    dfs = [Counter(g for _, rs in toks for g in {g for r in rs for g in _grams(r, n)}) for n in range(1, 5)]
+
+    def vec(t, n):
+        return {g: v * (math.log(docs) - math.log(max(dfs[n - 1].get(g, 0), 1))) for g, v in _grams(t, n).items()}
+
     cider = []
-    for c, r in toks:
-        s = 0.0
-        for n in range(1, 5):
-            df = dfs[n - 1]
-
-            def vec(t):
-                return {g: v * (math.log(docs) - math.log(max(df.get(g, 0), 1))) for g, v in _grams(t, n).items()}
-
-            vc, vr = vec(c), vec(r)
-            nc = math.sqrt(sum(x * x for x in vc.values()))
-            nr = math.sqrt(sum(x * x for x in vr.values()))
-            if nc > 0 and nr > 0:
-                s += sum(min(vc[g], vr[g]) * vr[g] for g in vc if g in vr) / (nc * nr)
-        cider.append(s / 4 * math.exp(-((len(c) - len(r)) ** 2) / (2 * 36.0)) * 10)
+    for c, rs in toks:
+        each = []
+        for r in rs:
+            s = 0.0
+            for n in range(1, 5):
+                vc, vr = vec(c, n), vec(r, n)
+                nc = math.sqrt(sum(x * x for x in vc.values()))
+                nr = math.sqrt(sum(x * x for x in vr.values()))
+                if nc > 0 and nr > 0:
+                    s += sum(min(vc[g], vr[g]) * vr[g] for g in vc if g in vr) / (nc * nr)
+            each.append(s / 4 * math.exp(-((len(c) - len(r)) ** 2) / (2 * 36.0)) * 10)
+        cider.append(sum(each) / len(each))
     out["cider_d"] = sum(cider) / len(cider)
     return out
 
 
 def test_caption_metrics_match_brute_force(spark):
-    rows = []
-    for i, (c, r) in enumerate(PAIRS):
-        rows += [(i, 0, "user", r), (i, 1, "assistant", c)]
-    conv = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = {r.metric: r.value for r in C.caption_metrics(C.turn_pairs(conv)).collect()}
+    rows = [(i, c.upper(), rs) for i, (c, rs) in enumerate(PAIRS)] + [(99, "no reference", [])]
+    captions = spark.createDataFrame(rows, "caption_id long, candidate string, reference_texts array<string>")
+    got = {r.metric: r.value for r in C.caption_metrics(C.caption_pairs(captions)).collect()}
     want = _brute(PAIRS)
     assert set(got) == set(want)
     for k, v in want.items():

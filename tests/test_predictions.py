@@ -1,5 +1,8 @@
 """Blend, text rows and multi-label metrics against brute-force Python on small built rows."""
 
+import random
+import statistics
+
 import pytest
 from pyspark.sql import types as T
 
@@ -44,16 +47,63 @@ def _brute(pred, truth, k=20):
 
 
 def test_multilabel_metrics_match_brute_force(spark):
-    pred = spark.createDataFrame(PRED, "id int, class int, score double")
+    other = [(i, c, 1 - s) for i, c, s in PRED]
+    pred = spark.createDataFrame([(m, *r) for m, rows in (("a", PRED), ("b", other)) for r in rows], "model string, id int, class int, score double")
     truth = spark.createDataFrame(TRUTH, "id int, class int")
-    got = {(r.metric, r["class"]): r.value for r in P.multilabel_metrics(pred, truth).collect()}
-    hit1, perr, gap, aps = _brute(PRED, TRUTH)
-    assert got[("hit_at_one", None)] == pytest.approx(hit1)
-    assert got[("perr", None)] == pytest.approx(perr)
-    assert got[("gap", None)] == pytest.approx(gap)
-    for c, ap in aps.items():
-        assert got[("average_precision", c)] == pytest.approx(ap)
-    assert got[("map", None)] == pytest.approx(sum(aps.values()) / len(aps))
+    got = {(r.model, r.metric, r["class"]): r.value for r in P.multilabel_metrics(pred, truth).collect()}
+    for model, rows in (("a", PRED), ("b", other)):
+        hit1, perr, gap, aps = _brute(rows, TRUTH)
+        assert got[(model, "hit_at_one", None)] == pytest.approx(hit1)
+        assert got[(model, "perr", None)] == pytest.approx(perr)
+        assert got[(model, "gap", None)] == pytest.approx(gap)
+        for c, ap in aps.items():
+            assert got[(model, "average_precision", c)] == pytest.approx(ap)
+        assert got[(model, "map", None)] == pytest.approx(sum(aps.values()) / len(aps))
+
+
+def _brute_curve(scores, true, precision=0.5):
+    """(aupr, auc, recall) of a class from the score of every id and the ids that have it."""
+    points, area, best = [(0.0, 1.0)], 0.0, 0.0
+    for cut in sorted(set(scores.values()), reverse=True):
+        said = {i for i, s in scores.items() if s >= cut}
+        points.append((len(said & true) / len(true), len(said & true) / len(said)))
+        best = max(best, points[-1][0]) if points[-1][1] >= precision else best
+    for (r0, p0), (r1, p1) in zip(points, points[1:]):
+        area += (r1 - r0) * (p0 + p1) / 2
+    others = set(scores) - true
+    wins = sum((scores[i] > scores[j]) + (scores[i] == scores[j]) / 2 for i in true for j in others)
+    return area, wins / len(true) / len(others) if others else None, best
+
+
+def test_class_curves_match_brute_force(spark):
+    rng = random.Random(4)
+    scores = {(m, i, c): rng.choice([0.0, 0.1, 0.5, 0.5001, 0.9]) for m in "ab" for i in range(40) for c in range(5) if rng.random() < 0.6}
+    truth = [(i, c) for i in range(35) for c in range(6) if rng.random() < 0.3 or c == 0]
+    rows = [(*k, s) for k, s in scores.items() if k[0] == "a" or k[1] < 9]
+    got = {(r.model, r.scope, r.class_index): tuple(r)[3:] for r in P.class_curves(
+        spark.createDataFrame(rows, "model string, id int, class int, score double"), spark.createDataFrame(truth, "id int, class int")).collect()}
+    count = 0
+    for model in "ab":
+        ids = {i for m, i, *_ in rows if m == model} & {i for i, _ in truth}
+        curves = []
+        for c in {c for i, c in truth if i in ids}:
+            want = _brute_curve({i: scores.get((model, i, c), 0.0) for i in ids}, {i for i in ids if (i, c) in truth})
+            assert got[model, "class", c] == pytest.approx(want)
+            curves.append(want)
+        for scope, of in (("mean", statistics.fmean), ("median", statistics.median), ("variance", statistics.pvariance)):
+            assert got[model, scope, -1] == pytest.approx(tuple(of([v for v in column if v is not None]) for column in zip(*curves)))
+        assert got[model, "class", 0][1] is None
+        count += len(curves) + 3
+    assert count == len(got)
+
+
+def test_queries_read_the_video_tables(spark, folder):
+    videos = spark.read.parquet(f"{folder}/video_scores.parquet").where("size(scores) = size(class_indexes) AND size(scores) > 0")
+    lines = P.video_predictions_to_rows(spark, folder).collect()
+    assert len(lines) == videos.select("video_id").distinct().count()
+    assert all(1 <= len(r.line.partition(",")[2].split()) // 2 <= 20 for r in lines)
+    models = {r.model for r in P.multilabel_prediction_metrics(spark, folder).collect()}
+    assert models == {r.model for r in videos.select("model").distinct().collect()}
 
 
 def test_blend_is_weighted_mean_with_missing_as_zero(spark):
