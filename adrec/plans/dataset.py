@@ -272,28 +272,35 @@ def user_item_sequences(spark: SparkSession, folder: str) -> DataFrame:
                     F.transform("s", lambda x: x["timestamp"]).alias("times"), F.size("s").alias("length"))
 
 
-def sequence_augment(spark: SparkSession, folder: str, max_len: int = 50) -> DataFrame:
-    """Next-item rows: for each position p >= 2, the previous up to ``max_len`` items and the target.
+def histories(placed: DataFrame, max_len: int) -> DataFrame:
+    """(user_id, pos, item_id, history): the up to ``max_len`` items before each row of ``placed`` (user_id, pos, item_id), oldest first.
 
-    Positions come from a distributed numbering; each target meets the items of its own and the
-    previous block of ``max_len`` positions through an equi-join on (user, block), so no task
-    holds a whole heavy user's history.
+    Positions count from 1. A user's rows are kept in blocks of ``max_len``. A row's history lies in its own block and
+    the one before, so each block meets one other block, and no task holds a whole heavy user's items.
     """
+    blocks = cut_lineage(placed.groupBy("user_id", F.floor((F.col("pos") - 1) / max_len).alias("blk")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "item_id"))).alias("rows")))
+    earlier = blocks.select("user_id", (F.col("blk") + 1).alias("blk"), F.col("rows.item_id").alias("before"))
+    before = F.coalesce("before", F.array().cast("array<string>"))
+    both = blocks.join(earlier, ["user_id", "blk"], "left").select(
+        "user_id", "rows", F.size(before).alias("offset"), F.concat(before, "rows.item_id").alias("items"))
+    known = F.col("offset") + F.col("i")
+    return both.select("user_id", "items", "offset", F.posexplode("rows").alias("i", "row")).select(
+        "user_id", "row.pos", "row.item_id",
+        F.slice("items", F.greatest(F.lit(1), known - max_len + 1), F.least(known, F.lit(max_len))).alias("history"))
+
+
+def placed_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """(user_id, item_id, pos, group_rows): every interaction with its place, from 1, among the user's rows in time order."""
     inter = drop_null_ids(read_table(spark, folder, "interactions")).select("user_id", "item_id", "timestamp")
-    pos = group_positions(inter, ["user_id"], seq_order(), "pos").select("user_id", "item_id", "pos")
-    pos = cut_lineage(pos)
-    L = max_len
-    targets = pos.where("pos >= 2").withColumn("blk", F.explode(F.array(
-        F.floor((F.col("pos") - 1) / L), F.floor((F.col("pos") - 1) / L) - 1))).distinct()
-    hist = pos.select("user_id", F.col("item_id").alias("h_item"), F.col("pos").alias("h_pos"),
-                      F.floor((F.col("pos") - 1) / L).alias("blk"))
-    j = targets.join(hist, ["user_id", "blk"]).where(
-        (F.col("h_pos") < F.col("pos")) & (F.col("h_pos") >= F.col("pos") - L))
-    g = j.groupBy("user_id", "pos", "item_id").agg(
-        F.array_sort(F.collect_list(F.struct("h_pos", "h_item"))).alias("h"))
-    return g.select("user_id", F.col("pos").cast("int").alias("position"), F.col("item_id").alias("target"),
-                    F.transform("h", lambda x: x["h_item"]).alias("history"),
-                    F.size("h").alias("history_length"))
+    return group_positions(inter, ["user_id"], seq_order(), "pos").select("user_id", "item_id", "pos", "group_rows")
+
+
+def sequence_augment(spark: SparkSession, folder: str, max_len: int = 50) -> DataFrame:
+    """Next-item rows: for each position p >= 2, the previous up to ``max_len`` items and the target."""
+    rows = histories(placed_in_time(spark, folder), max_len).where("pos >= 2")
+    return rows.select("user_id", F.col("pos").cast("int").alias("position"), F.col("item_id").alias("target"), "history",
+                       F.size("history").alias("history_length"))
 
 
 def short_long_history(spark: SparkSession, folder: str, short: int = 5) -> DataFrame:

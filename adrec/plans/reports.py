@@ -3,7 +3,7 @@ crosses and hashed encodings of sample rows, creative group coverage and bid cho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.functions import adlog
@@ -121,11 +121,9 @@ def tag_cooccurrence_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 CROSS_SCHEMAS = ["ad_type#country_code", "unit_id#app_id#ad_type", "platform#dmp_tags"]
 
 
-def feature_cross(samples: DataFrame, schemas: list[str]) -> DataFrame:
-    """Crossed ``name=value`` features per sample and schema (cartesian product of field values).
-
-    Built with nested ``transform``/``flatten`` inside each row, so no shuffle is needed.
-    """
+def crossed_features(schemas: list[str]) -> Column:
+    """Array of (schema, feature): the crossed ``name=value`` features of a sample row, the cartesian product of each
+    schema's field values. Built with nested ``transform``/``flatten`` inside the row, so no shuffle is needed."""
     def values(name):
         if name == "dmp_tags":
             return F.array_distinct(adlog.split_tags("dmp_tags"))
@@ -147,7 +145,12 @@ def feature_cross(samples: DataFrame, schemas: list[str]) -> DataFrame:
         for n in names[1:]:
             acc = F.flatten(F.transform(acc, extend(values(n), n)))
         out.append(F.transform(F.array_distinct(acc), tagged(schema)))
-    return samples.select("request_id", "campaign_id", F.explode(F.flatten(F.array(*out))).alias("x")).select(
+    return F.flatten(F.array(*out))
+
+
+def feature_cross(samples: DataFrame, schemas: list[str]) -> DataFrame:
+    """One row per sample, schema and crossed feature."""
+    return samples.select("request_id", "campaign_id", F.explode(crossed_features(schemas)).alias("x")).select(
         "request_id", "campaign_id", "x.schema", "x.feature")
 
 
