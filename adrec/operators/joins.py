@@ -86,3 +86,10 @@ def hot_cold_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot
         copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
         joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     return joined.unionByName(rows.join(hot, keys, "left_anti").join(partners, keys, how))
+
+
+def left_joins(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], defaults: dict[str, object]) -> DataFrame:
+    """``rows`` joined with each (table, keys) in turn; where a table has no match, its columns get their ``defaults``."""
+    for table, keys in tables:
+        rows = rows.join(table, list(keys), "left")
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c, value in defaults.items()})
