@@ -3,7 +3,8 @@
 All rolling two-word hashes of the documents are joined to the positions of the same word pairs in the
 templates. A hit votes for a diagonal: its position in the document less that in the template. A phrase whose
 pairs all vote for one diagonal stands there word for word. For longer notices the votes of
-neighbouring diagonals are merged, so that a few missing or added words don't hide them.
+neighbouring diagonals are merged, so that a few missing or added words don't hide them. Such a span is then
+verified: only word pairs that follow each other there as they do in the notice count, and each of them once.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrec.llm import words
 
@@ -38,7 +41,7 @@ NOTICES = {
 SLACK = 3
 """Words by which neighbouring votes for a notice may be shifted."""
 LEAST_SHARE = 0.7
-"""Share of a notice's word pairs that must vote."""
+"""Share of a notice's word pairs that must stand in a span, in the notice's order."""
 
 _WORDS = words.byte_table([b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123)], lower=True)
 
@@ -75,6 +78,22 @@ def _rolling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "pairs": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(out))})
 
 
+def pairs_in_order(hits: list[tuple[int, int]]) -> int:
+    """Length of the longest run of (position in the text, position in the template) that rises in both and never
+    shifts by more than ``SLACK`` words from its first pair."""
+    runs = {}  # by position in the template: the first shift and the length of the run that ends there
+    for at, slot in sorted(hits):
+        shift = at - slot
+        n, start = max(((n, d) for s, (d, n) in runs.items() if s < slot and abs(d - shift) <= SLACK), default=(0, shift))
+        runs[slot] = start, n + 1
+    return max((n for _, n in runs.values()), default=0)
+
+
+@F.pandas_udf(T.IntegerType())
+def _verified(hits: pd.Series) -> pd.Series:
+    return pd.Series([0 if h is None else pairs_in_order([(x["at"], x["slot"]) for x in h]) for h in hits], dtype="int32")
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """One row per document: n_words, n_base (places where a phrase stands), first_word and last_word (the
     smallest and largest start of these, words from 0), base_labels, labels (with those of notices) and
@@ -90,13 +109,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         "at = 0 OR template IS NOT NULL").withColumn("template", F.when(F.col("at") > 0, F.col("template")))
     votes = hits.groupBy("doc_id", "text_hash", "n_words", "template", F.when(F.col("template").isNotNull(), F.col("at") - 1 - F.col("slot")).alias("diagonal")).agg(
         F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("pairs").alias("pairs"),
-        F.count("*").alias("rows"), F.count_distinct("slot").alias("votes"))  # repeated rows vote once
+        F.count("*").alias("rows"), F.count_distinct("slot").alias("votes"),  # repeated rows vote once
+        F.collect_set(F.when(~F.col("exact"), F.struct("at", "slot"))).alias("hits"))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("exact") | F.col("template").isNull() | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(along) > SLACK)
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along)).groupBy(
         "doc_id", "text_hash", "n_words", "template", "place").agg(
         F.first("label").alias("label"), F.first("exact").alias("exact"), F.min("diagonal").alias("diagonal"),
-        F.max("rows").alias("rows"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"))
+        F.max("rows").alias("rows"), F.sum("votes").alias("votes"), F.first("pairs").alias("pairs"), F.flatten(F.collect_list("hits")).alias("hits"))
+    # each diagonal votes at most once for a pair, but two diagonals may vote for the same one
+    enough = ~F.col("exact") & (F.col("votes") >= LEAST_SHARE * F.col("pairs"))
+    merged = merged.withColumn("found", _verified(F.when(enough, F.col("hits")))).withColumn(
+        "share", F.when(F.col("exact"), F.col("votes")).otherwise(F.col("found")) / F.col("pairs"))
     base = F.col("exact") & (F.col("share") >= 1) & F.col("template").isNotNull()
     notice = ~F.col("exact") & (F.col("share") >= LEAST_SHARE) & F.col("template").isNotNull()
     found = merged.groupBy("doc_id", "text_hash", "n_words").agg(

@@ -39,5 +39,14 @@ def test_notice_with_changed_words(spark):
     assert 0.7 <= found[1].score < 1 and found[2].score == 0 and found[3].score == 1
 
 
+def test_parts_of_a_notice_are_no_notice(spark):
+    apache = "licensed under the apache license version 2 0".split()
+    rows = [(1, "licensed under the licensed under the apache"), (2, " ".join(reversed(apache))), (3, "x ".join(f"{a} {b} " for a, b in zip(apache, apache[1:]))),
+            (4, " ".join(apache[:4] * 9)), (5, " ".join(apache[:6] + ["version", "2.0"]))]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k].labels for k in range(1, 6)] == ["", "", "apache", "", "apache,apache-2.0"]
+    assert found[1].score == 0 and found[5].score == 1
+
+
 def test_empty_table(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
