@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.functions import adlog
+from adrec.operators.ordered import global_positions
 from adrec.session import uniform01
 from adrec.sources.tables import read_table
 
@@ -110,9 +111,8 @@ def write_daily_sets(sets: DataFrame, path: str) -> None:
 def feature_dictionary(sets: DataFrame) -> DataFrame:
     """(feature, value, index): one contiguous index block per feature, in the fixed feature order.
 
-    Inside a block values are ordered by number of devices desc, then value. Numbering runs per
-    feature (a window partitioned by feature); the block offsets are a running sum over the few
-    feature sizes, so no single global window ranks every value.
+    Inside a block values are ordered by number of devices desc, then value. Blocks follow each other, so an index is
+    the value's place in one order over all features; it is found by a sort over all tasks.
     """
     order = {out: i for i, (_, out, _) in enumerate(DEVICE_FEATURES)}
     pairs = sets.select(
@@ -123,17 +123,8 @@ def feature_dictionary(sets: DataFrame) -> DataFrame:
         ])).alias("f"),
     ).select("dev_id", "f.f_pos", "f.feature", F.explode("f.vals").alias("value")).where("value <> 'none'")
     counts = pairs.groupBy("f_pos", "feature", "value").agg(F.count_distinct("dev_id").alias("devices"))
-    ranked = counts.withColumn(
-        "local", F.row_number().over(Window.partitionBy("f_pos").orderBy(F.desc("devices"), "value"))
-    )
-    sizes = counts.groupBy("f_pos").agg(F.count("*").alias("n"))
-    offsets = sizes.withColumn(
-        "offset", F.coalesce(F.sum("n").over(Window.orderBy("f_pos").rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0))
-    ).select("f_pos", "offset")
-    return ranked.join(F.broadcast(offsets), "f_pos").select(
-        "feature", "value", (F.col("local") + F.col("offset")).cast("long").alias("index")
-    )
+    placed = global_positions(counts, [F.col("f_pos"), F.desc("devices"), F.col("value")], "index")
+    return placed.select("feature", "value", (F.col("index") + 1).cast("long").alias("index"))
 
 
 def sparse_vectors(sets: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -186,7 +186,7 @@ def postprocess(impressions: DataFrame, max_tags: int = 9) -> DataFrame:
         "request_id", "campaign_id", "log_hour",
         adlog.bucketize_time_diff("time_diff").alias("time_bucket"),
         adlog.bucketize_size("package_size").alias("size_bucket"),
-        F.least(F.size(tags), F.lit(max_tags)).cast("int").alias("tag_count"),
+        F.least(F.coalesce(F.size(tags), F.lit(0)), F.lit(max_tags)).cast("int").alias("tag_count"),
     )
 
 
