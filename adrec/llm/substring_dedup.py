@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrec.llm import words
-from adrec.session import cut_lineage, written
+from adrec.session import written
 
 WINDOW = 50
 SALTS = 16
@@ -118,7 +118,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = stretches.groupBy("node").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         (F.min("stretch") != F.max("stretch")).alias("branches")).where("low < high").select("node", "low", "branches")
-    known = cut_lineage(stretches.join(shared, "node"))
+    known = written(stretches.join(shared, "node"))
     straight = known.where("NOT branches AND doc_id > low").select("doc_id", "text_hash", "first", "n")
     branching = known.where("branches")
     sources = branching.groupBy("node", "stretch").agg(F.min(F.struct("doc_id", "text_hash", "first", "n")).alias("s"))
@@ -127,7 +127,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # rows equal in id and text are one source
     packed = texts.mapInArrow(_packed, f"doc_id {kind}, text_hash long, packed binary")
     source_texts = packed.join(wanted, ["doc_id", "text_hash"]).select("doc_id", "packed", "wanted")
-    windows = cut_lineage(source_texts.mapInArrow(
+    windows = written(source_texts.mapInArrow(
         _windows_at(window), f"node long, stretch long, source {kind}, at int, window long"))
     # a passage of very many documents is one window of as many stretches: its lowest source goes to each salt in use
     salted = windows.withColumn("salt", F.pmod(F.xxhash64("stretch"), F.lit(SALTS)).cast("int"))
