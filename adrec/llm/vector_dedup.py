@@ -1,28 +1,35 @@
 """Near-duplicate vectors by hierarchical navigable small-world graphs.
 
-Vectors of one label are dealt into shards. A task builds the graph of one shard and queries it with the
-vectors of that shard or of another, so that every vector meets every shard of its label once. A
-query's beam is widened while all it holds is within reach, and for all queries until an audit against brute
-force finds the wanted recall. Links are verified by cosine in double precision and joined to components.
+Vectors of one label are dealt into shards. The graph of each shard is built once and stored; tasks then query it
+with the vectors of that shard or of another, so that every two shards of a label meet once. A query's beam is
+widened while all it holds is within reach, and for all queries until an audit against brute force finds the
+wanted recall. Links are verified by cosine in double precision. A task returns each vector's number of
+links and the group that they join it to, and the groups of all tasks are joined to components.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrec.operators.graph import connected_components
-from adrec.session import cut_lineage
+from adrec.session import cut_lineage, written
 from adrec.sources.tables import read_table
 
 COSINE = 0.93
 SHARD_ROWS = 4096
 DEGREE = 16
 BEAM = 32
+WIDEST = 256
+"""Queries for which a beam of this width is too narrow are compared with the whole shard."""
 AUDIT_QUERIES = 64
-RECALL = 0.98
+AUDIT_NEAREST = 10
+RECALL = 0.95
 
 
 def _pick(vectors: np.ndarray, of: np.ndarray, found: np.ndarray, keep: int) -> np.ndarray:
@@ -129,26 +136,59 @@ class SmallWorld:
         return np.where(found < 0, -1, self.order[found]), near
 
 
-def links_within(vectors: np.ndarray, queries: np.ndarray, least: float, recall: float = RECALL) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) pairs with a product of at least ``least``, by graph search with widened beams."""
-    graph = SmallWorld(vectors)
+def save_graph(graph: SmallWorld) -> bytes:
+    """The edges of ``graph`` without its vectors."""
+    file = io.BytesIO()
+    np.savez(file, graph.order.astype(np.int32), *(edges.astype(np.int32) for _, edges in graph.layers))
+    return file.getvalue()
+
+
+def load_graph(data: bytes, vectors: np.ndarray) -> SmallWorld:
+    """The graph that ``save_graph`` stored, over the vectors from which it was built."""
+    with np.load(io.BytesIO(data)) as arrays:
+        order, *layers = (arrays[name] for name in arrays.files)
+    graph = SmallWorld.__new__(SmallWorld)
+    graph.vectors, graph.order, graph.placed = vectors, order, vectors[order]
+    graph.layers = [(len(edges), edges) for edges in layers]
+    return graph
+
+
+def audited_beam(graph: SmallWorld, queries: np.ndarray, itself: bool, recall: float = RECALL) -> int:
+    """The beam that finds the wanted share of the ten nearest vectors of a draw of ``queries``, at any cosine.
+
+    ``itself`` says that the queries are the graph's own vectors; none then counts as its own neighbour.
+    """
     audit = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDIT_QUERIES]
-    truth = queries[audit] @ vectors.T >= least
-    beam = min(BEAM, len(vectors))
-    while beam < len(vectors):
+    products = queries[audit] @ graph.vectors.T
+    if itself:
+        products[np.arange(len(audit)), audit] = -np.inf
+    size = len(graph.vectors)
+    nearest = min(AUDIT_NEAREST, size - itself)
+    beam = min(BEAM, size)
+    if nearest < 1 or beam == size:
+        return size
+    least = np.partition(products, size - nearest, axis=1)[:, size - nearest] - 1e-6
+    while beam < size:
         found, near = graph.search(queries[audit], beam)
-        hits = truth[np.arange(len(audit))[:, None], found] & (found >= 0)
-        if hits.sum() >= recall * np.minimum(truth.sum(1), beam).sum():
-            break
-        beam *= 2
-    left, right = [], []
-    todo, width = np.arange(len(queries)), min(beam, len(vectors))
+        hits = (found >= 0) & (near >= least[:, None])
+        if itself:
+            hits &= found != audit[:, None]
+        if np.minimum(hits.sum(1), nearest).sum() >= recall * nearest * len(audit):
+            return beam
+        beam = 2 * beam if beam < WIDEST else size
+    return size
+
+
+def links_within(graph: SmallWorld, queries: np.ndarray, least: float, itself: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, vector) pairs with a product of at least ``least``, in parts, by graph search with widened beams."""
+    size = len(graph.vectors)
+    todo, width = np.arange(len(queries)), audited_beam(graph, queries, itself)
     while len(todo):
         full = []
         for a in range(0, len(todo), 256):
             part = todo[a:a + 256]
-            if width >= len(vectors):
-                row, found = np.nonzero(queries[part] @ vectors.T >= least)
+            if width >= size:
+                row, found = np.nonzero(queries[part] @ graph.vectors.T >= least)
             else:
                 found, near = graph.search(queries[part], width)
                 within = (near >= least) & (found >= 0)
@@ -156,11 +196,9 @@ def links_within(vectors: np.ndarray, queries: np.ndarray, least: float, recall:
                 full.append(part[more])
                 row, column = np.nonzero(within & ~more[:, None])
                 found = found[row, column]
-            left.append(part[row])
-            right.append(found)
+            yield part[row], found
         todo = np.concatenate(full) if full else todo[:0]
-        width = min(4 * width, len(vectors))
-    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
+        width = 4 * width if width < WIDEST else size
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -169,29 +207,79 @@ def _unit(column: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def similar_pairs(vectors: DataFrame, least: float = COSINE) -> DataFrame:
-    """(a, b), a < b: rows (id, label, embedding) of one label and vector length with a cosine of at least ``least``."""
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the smallest member of each node's group, after the links (a, b) have joined some."""
+    while (group[a] != group[b]).any():
+        low = np.minimum(group[a], group[b])
+        np.minimum.at(group, group[a], low)
+        np.minimum.at(group, group[b], low)
+        while (group != group[group]).any():
+            group = group[group]
+    return group
+
+
+def shard_graphs(vectors: DataFrame) -> DataFrame:
+    """(label, width, shard, shards, ids, members, unit, graph): the rows (id, label, embedding, members) of one label and
+    vector length, dealt into shards, with each shard's graph."""
     sized = vectors.withColumn("width", F.size("embedding"))
     shards = sized.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
     dealt = sized.join(shards, ["label", "width"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
+    label, kind = (vectors.schema[c].dataType.simpleString() for c in ("label", "id"))
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        unit = _unit(rows["embedding"])
+        one = rows.iloc[:1][["label", "width", "shard", "shards"]]
+        return one.assign(ids=[rows["id"].to_numpy()], members=[rows["members"].to_numpy()], unit=[unit.tobytes()],
+                          graph=[save_graph(SmallWorld(unit.astype(np.float32)))])
+    return dealt.groupBy("label", "width", "shard").applyInPandas(
+        build, f"label {label}, width int, shard int, shards int, ids array<{kind}>, members array<long>, unit binary, graph binary")
+
+
+def shard_links(vectors: DataFrame, least: float = COSINE) -> DataFrame:
+    """(id, links, hub) for each row of ``vectors`` (id, label, embedding, members) and each pair of shards in which it has links.
+
+    ``links`` counts the members of the rows that it links to in that pair, and ``hub`` is the smallest id that its
+    links there lead to. So a group in which all rows are alike returns a row each, not one for every two of them.
+    """
+    built = written(shard_graphs(vectors))
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    graph = dealt.select("label", "width", F.col("shard").alias("i"), each.alias("j"), "id", "embedding").where("i <= j")
-    query = dealt.select("label", "width", each.alias("i"), F.col("shard").alias("j"), "id", "embedding").where("i <= j")
+    graph = built.select("label", "width", F.col("shard").alias("i"), each.alias("j"), "ids", "members", "unit", "graph").where("i <= j")
+    query = built.select("label", "width", each.alias("i"), F.col("shard").alias("j"), "ids", "members", "unit").where("i <= j")
     query = query.select(*(F.col(c).alias(c) for c in query.columns))  # columns of its own, to pair the table with itself
     kind = vectors.schema["id"].dataType.simpleString()
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []})
-        x, y = _unit(left["embedding"]), _unit(right["embedding"])
-        row, column = links_within(x.astype(np.float32), y.astype(np.float32), least - 1e-5)
-        exact = np.concatenate([np.einsum("nd,nd->n", y[row[a:a + 65536]], x[column[a:a + 65536]])
-                                for a in range(0, len(row), 65536)] or [np.zeros(0)]) >= least
-        one, other = right["id"].to_numpy()[row[exact]], left["id"].to_numpy()[column[exact]]
-        pairs = pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
-        return pairs[pairs["a"] < pairs["b"]].drop_duplicates()
+            return pd.DataFrame({"id": [], "links": [], "hub": []})
+        one, other = left.iloc[0], right.iloc[0]
+        itself = one["i"] == one["j"]
+        x, y = (np.frombuffer(r["unit"], np.float64).reshape(-1, r["width"]) for r in (one, other))
+        linked = np.zeros((len(y), len(x)), bool)
+        for row, column in links_within(load_graph(one["graph"], x.astype(np.float32)), y.astype(np.float32), least - 1e-5, itself):
+            for a in range(0, len(row), 65536):
+                r, c = row[a:a + 65536], column[a:a + 65536]
+                linked[r, c] = np.einsum("nd,nd->n", y[r], x[c]) >= least
+        if itself:
+            linked |= linked.T
+            np.fill_diagonal(linked, False)
+        ids = one["ids"] if itself else np.concatenate([one["ids"], other["ids"]])
+        order = np.argsort(ids, kind="stable")
+        rank = np.empty(len(ids), np.int64)
+        rank[order] = np.arange(len(ids))
+        links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        at = 0 if itself else len(x)
+        for a in range(0, len(y), 256):
+            block = linked[a:a + 256]
+            links[at + a:at + a + len(block)] += block.astype(np.int64) @ one["members"]
+            if not itself:
+                links[:len(x)] += other["members"][a:a + 256] @ block.astype(np.int64)
+            row, column = np.nonzero(block)
+            group = join_groups(group, rank[at + a + row], rank[column])
+        some = np.flatnonzero(links)
+        return pd.DataFrame({"id": ids[some], "links": links[some], "hub": ids[order[group[rank[some]]]]})
     keys = ["label", "width", "i", "j"]
-    return graph.groupBy(*keys).cogroup(query.groupBy(*keys)).applyInPandas(run, f"a {kind}, b {kind}")
+    return graph.groupBy(*keys).cogroup(query.groupBy(*keys)).applyInPandas(run, f"id {kind}, links long, hub {kind}")
 
 
 def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
@@ -209,10 +297,9 @@ def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     classes = rows.where("usable").groupBy("label", "content").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("members"), F.first("embedding").alias("embedding"))
     classes = cut_lineage(classes)
-    pairs = cut_lineage(similar_pairs(classes.select("id", "label", "embedding"), least))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    beyond = both.join(classes.select(F.col("id").alias("b"), "members"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("members").alias("beyond"))
-    component = connected_components(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), pairs.toDF("src", "dst"))
+    links = cut_lineage(shard_links(classes.select("id", "label", "embedding", "members"), least))
+    beyond = links.groupBy("id").agg(F.sum("links").alias("beyond"))
+    component = connected_components(links.select(F.col("id").alias("node")).distinct(), links.select(F.col("id").alias("src"), F.col("hub").alias("dst")))
     known = classes.join(beyond, "id", "left").join(component.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "content", (F.col("members") - 1 + F.coalesce("beyond", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     return rows.join(known, ["label", "content"], "left").select(

@@ -45,11 +45,37 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, shard):
 def test_graph_search_finds_the_nearest():
     points = np.array([v for _, _, v in vectors(3000, 1)], np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    query, found = vector_dedup.links_within(points, points, 0.93)
+    graph = vector_dedup.SmallWorld(points)
+    graph = vector_dedup.load_graph(vector_dedup.save_graph(graph), points)
+    query, found = map(np.concatenate, zip(*vector_dedup.links_within(graph, points, 0.93, itself=True)))
     true = points @ points.T >= 0.93
     assert true[query, found].all()
     assert len(set(zip(query.tolist(), found.tolist()))) >= 0.97 * true.sum()
 
 
+def test_audit_leaves_out_the_vectors_themselves():
+    points = np.random.default_rng(3).normal(size=(2000, 32)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = vector_dedup.SmallWorld(points)
+    # without edges a search finds nothing but its start
+    graph.layers = [(size, np.full_like(edges, -1)) for size, edges in graph.layers]
+    assert vector_dedup.audited_beam(graph, points, itself=True) == len(points)
+
+
+def test_groups_join_over_long_paths():
+    rng = np.random.default_rng(5)
+    path = rng.permutation(500)
+    group = vector_dedup.join_groups(np.arange(600), path[:-1], path[1:])
+    everyone = np.arange(600)
+    assert (group[everyone[:500]] == 0).all() and (group[500:] == everyone[500:]).all()
+
+
+def test_alike_vectors_return_a_row_each(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, 1, (np.ones(16) + rng.normal(0, 0.01, 16)).tolist(), 1) for i in range(300)]
+    found = vector_dedup.shard_links(spark.createDataFrame(rows, "id long, label int, embedding array<double>, members long")).collect()
+    assert sorted(found) == [(i, 299, 0) for i in range(300)]
+
+
 def test_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
