@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from adrec.llm import words
 from adrec.sources.tables import read_table
@@ -198,8 +199,10 @@ def fit(rows: DataFrame) -> tuple[list[str], np.ndarray, float]:
 def score(docs: DataFrame, model: tuple[list[str], np.ndarray, float]) -> DataFrame:
     """All columns of ``docs`` and ``score``, the probability (0 to 1) that the whole text is toxic.
 
-    Null and empty texts are scored as texts in which no voter speaks up. Repeated rows stay.
+    A column of that name is replaced. Null and empty texts are scored as texts in which no voter speaks up. Repeated rows stay.
     """
+    docs = docs.drop("score")
+    names = docs.columns
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +212,6 @@ def score(docs: DataFrame, model: tuple[list[str], np.ndarray, float]) -> DataFr
             total = np.bincount(doc, weights[voter], batch.num_rows) + bias
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-total.clip(-500, 500))))], [*names, "score"])
 
-    names = docs.columns
-    from pyspark.sql.types import DoubleType, StructType
     return docs.mapInArrow(run, StructType([*docs.schema.fields]).add("score", DoubleType()))
 
 

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ def test_held_out_texts_are_told_apart(spark):
     labels = spark.createDataFrame([(i, t) for i, _, t in known] + [(None, 1), (5, None)], "doc_id long, toxic int")
     model = toxicity.fit(toxicity.fit_rows(docs, labels, F.lit(True)))
     odd = [(1, None), (2, ""), (None, "w1"), (3, "zinkwit " * 100_000), (3, "zinkwit " * 100_000)]
-    rows = [(i, t, "x") for i, t, _ in new] + [(*r, None) for r in odd]
-    found = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string, toxic string"), model).collect()
+    rows = [(i, t, "x", 9) for i, t, _ in new] + [(*r, None, 9) for r in odd]
+    scored = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string, toxic string, score int"), model)
+    assert scored.columns == ["doc_id", "text", "toxic", "score"]
+    found = scored.collect()
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
     truth = {i: t for i, _, t in new}
     right = [(r.score >= toxicity.PREDICT_AT) == bool(truth[r.doc_id]) for r in found if r.doc_id in truth]
@@ -50,3 +53,10 @@ def test_insults_that_share_one_document_all_vote(spark):
     rows += [(f"w{i % 20} w{i % 7}", False, (1 << 50) + (i << 30)) for i in range(900)]
     lexicon = toxicity.choose_lexicon(spark.createDataFrame(rows, "text string, toxic boolean, row long"))
     assert set(insults) <= set(lexicon)
+
+
+def test_every_third_document_is_held_out(spark, folder):
+    found = toxicity.document_toxicity(spark, folder).select("doc_id", "held_out", "score", "predicted").collect()
+    assert len(found) == toxicity.words.documents(spark, folder).count()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in found)
+    assert all(r.predicted == (r.score >= toxicity.PREDICT_AT) for r in found)
