@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adrec.session import cut_lineage
+from adrec.session import written
 from adrec.sources.tables import read_table
 
 MAX_N = 4
@@ -122,10 +122,14 @@ def cider_d(pairs: DataFrame, cand_grams: DataFrame, ref_grams: DataFrame) -> Da
 
 
 def caption_metrics(pairs: DataFrame) -> DataFrame:
-    """(metric, value): corpus BLEU-1..4, mean ROUGE-L F and mean CIDEr-D over all pairs."""
-    pairs = cut_lineage(pairs)
-    cand_grams = cut_lineage(ngram_counts(pairs, "cand"))
-    ref_grams = cut_lineage(ngram_counts(pairs.select("pair_id", F.posexplode("refs").alias("ref", "words")), "words", ("pair_id", "ref")))
+    """(metric, value): corpus BLEU-1..4, mean ROUGE-L F and mean CIDEr-D over all pairs.
+
+    N-grams take far more room than their texts. They are stored as tables, whose size is known, so that a join
+    doesn't broadcast them for being taken as small as the texts.
+    """
+    pairs = written(pairs)
+    cand_grams = written(ngram_counts(pairs, "cand"))
+    ref_grams = written(ngram_counts(pairs.select("pair_id", F.posexplode("refs").alias("ref", "words")), "words", ("pair_id", "ref")))
     b = bleu(pairs, cand_grams, ref_grams)
     rouge_l_f = pandas_udf(rouge_l_batch, "double")
     rouge = pairs.agg(F.avg(rouge_l_f("cand", "refs")).alias("value")).select(F.lit("rouge_l").alias("metric"), "value")

@@ -91,3 +91,26 @@ def test_caption_metrics_match_brute_force(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
+
+
+def test_many_ngrams_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """The texts are below the limit of a broadcast, their n-grams far above it."""
+    rng = random.Random(2)
+    text = lambda: " ".join(rng.choice("abcdefghijklmnopqrst") for _ in range(30))
+    rows = [(i, text(), [text(), text()]) for i in range(1500)]
+    spark.createDataFrame(rows, "caption_id long, candidate string, reference_texts array<string>").coalesce(1).write.parquet(str(tmp_path / "captions.parquet"))
+    plans = []
+    cider_d = C.cider_d
+
+    def kept(*tables):
+        plans.append(cider_d(*tables))
+        return plans[-1]
+    monkeypatch.setattr(C, "cider_d", kept)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200000")
+    try:
+        C.caption_text_metrics(spark, str(tmp_path))
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
