@@ -142,3 +142,18 @@ def test_installers_and_a_tenth_more_others(spark, folder, table):
     chosen = {r.dev_id for r in rows if r.label == 0}
     wanted = min(len(others), 10 * len(positive))
     assert chosen <= others and abs(len(chosen) - wanted) <= max(20, wanted / 10)
+
+
+def test_core_filter_sends_the_removed_ids_to_the_rows(spark, monkeypatch):
+    plans, small = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(dataset, "written", lambda df, write=dataset.written: plans.append(df._jdf.queryExecution().toString()) or write(df))
+    rows = [(f"u{u}", f"i{i}", 1.0, 1.0) for u in range(6) for i in range(u + 1)]
+    inter = spark.createDataFrame(rows, "user_id string, item_id string, rating double, timestamp double")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        kept = {(r.user_id, r.item_id) for r in dataset.kcore(inter, 3, None, 3, None).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert kept == {(f"u{u}", f"i{i}") for u in range(2, 6) for i in range(min(u + 1, 4))}
+    joins = [p for p in plans if "Join" in p]
+    assert joins and not any("SortMergeJoin" in p for p in joins)
