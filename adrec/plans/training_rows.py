@@ -11,7 +11,7 @@ from adrec.operators.sampling import Pool, sample_unseen
 from adrec.plans.dataset import histories, interaction_dataset_prep, placed_in_time
 from adrec.plans.reports import CROSS_SCHEMAS, crossed_features
 from adrec.plans.samples import impression_label_join, record_done_hour, sample_rows
-from adrec.session import cut_lineage
+from adrec.session import cut_lineage, written
 from adrec.sources.tables import read_table
 
 # ---------------------------------------------------------------- click model
@@ -83,18 +83,19 @@ def history_training_rows(spark: SparkSession, folder: str, max_len: int = 50, n
     Draw 0 is the item that followed the history, label 1. The others are drawn uniformly from all items that the user
     never had. Histories are newest first.
     """
-    placed = cut_lineage(placed_in_time(spark, folder))
-    last = placed.where("pos = group_rows").select("user_id", F.col("pos").alias("last"))
-    rows = cut_lineage(histories(placed, max_len).where("pos >= 2").join(last, "user_id").select(
-        "user_id", "pos", "item_id", F.when(F.col("pos") == F.col("last"), "test").otherwise("train").alias("split"),
-        F.reverse("history").alias("history")))
-    wanted = rows.where("split = 'train'").select("user_id", "pos", F.explode(F.sequence(F.lit(1), F.lit(negatives))).alias("draw"))
+    placed = written(placed_in_time(spark, folder))
+    wanted = placed.where("pos BETWEEN 2 AND group_rows - 1").select("user_id", "pos", F.explode(F.sequence(F.lit(1), F.lit(negatives))).alias("draw"))
     drawn = sample_unseen(wanted, ["user_id", "pos", "draw"], "user_id", placed.select("user_id", F.col("item_id").alias("item")),
                           Pool(placed.select("item_id").distinct(), "item_id"), seed)
-    unseen = drawn.join(rows.drop("item_id"), ["user_id", "pos"]).withColumnRenamed("neg_item", "item_id")
-    return rows.withColumn("draw", F.lit(0)).unionByName(unseen).select(
-        "user_id", F.col("pos").cast("int").alias("position"), "draw", "item_id", (F.col("draw") == 0).cast("int").alias("label"), "split",
-        "history", (F.col("pos") - 1).cast("int").alias("history_length"))
+    # draws join the short rows, before these get their histories
+    unseen = drawn.groupBy("user_id", "pos").agg(F.collect_list(F.struct("draw", F.col("neg_item").alias("item_id"))).alias("unseen"))
+    rows = histories(placed.join(unseen, ["user_id", "pos"], "left"), max_len, ["group_rows", "unseen"]).where("pos >= 2")
+    followed = F.array(F.struct(F.lit(0).alias("draw"), "item_id"))
+    return rows.select("user_id", "pos", "group_rows", F.reverse("history").alias("history"), F.explode(
+        F.when(F.col("unseen").isNull(), followed).otherwise(F.concat(followed, "unseen"))).alias("d")).select(
+        "user_id", F.col("pos").cast("int").alias("position"), "d.draw", "d.item_id", (F.col("d.draw") == 0).cast("int").alias("label"),
+        F.when(F.col("pos") == F.col("group_rows"), "test").otherwise("train").alias("split"), "history",
+        (F.col("pos") - 1).cast("int").alias("history_length"))
 
 
 # ---------------------------------------------------------------- item attributes

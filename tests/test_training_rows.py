@@ -71,6 +71,12 @@ def test_history_rows(spark, folder):
     assert set(found) == want and max(found.values()) == 1
 
 
+def test_histories_are_not_joined_to_the_draws(spark, folder):
+    plan = R.history_training_rows(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    made = plan.index("AS history#")
+    assert "Join" not in plan[:made] and "Union" not in plan[:made]
+
+
 def test_attributes_are_numbered_by_first_appearance(spark, tmp_path):
     rows = [(2, "b", ["x", "y", "x"]), (1, "a", ["z", "", "y", None]), (3, "c", None), (4, "d", ["once"])]
     items = spark.createDataFrame(rows, "item_idx long, item_id string, genres array<string>")
