@@ -2,13 +2,13 @@
 
 Users and items move in turn. While one side moves, the labels that it looks at stay in place, so two labels can't
 swap for ever. A sweep only counts if it raises modularity; else smaller shares of its moves, drawn by hash,
-are tried. Communities then merge in pairs that are each other's best partner: such pairs don't touch each
-other, so their gains add up.
+are tried. Communities then merge: of two that are each other's best partner, the larger one also takes in the others
+that prefer it. Each of them counts those that joined before it, so every merge raises modularity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrec.session import uniform01, written
@@ -45,16 +45,31 @@ def _best_labels(edges: DataFrame, labels: DataFrame, side: str, other: str, m:
     return options.groupBy("node").agg(F.max_by("label", F.struct(gain, stays, F.xxhash64("label"))).alias("best"))
 
 
-def _merges(edges: DataFrame, labels: DataFrame, m: int) -> DataFrame:
-    """(label, into): communities whose best partner prefers them too, where merging raises modularity."""
-    totals = labels.groupBy("label").agg(F.sum("degree").alias("total"))
-    links = _labelled(edges, labels).where("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count("*").alias("links"))
+def _merges(links: DataFrame, totals: DataFrame, m: int) -> DataFrame:
+    """(label, into): communities that join the partner that is best for them, where this raises modularity.
+
+    ``links`` (a, b, links) are the edges between two communities a < b, ``totals`` (label, total) their degrees. Of two communities that
+    prefer each other, the larger one takes in all that prefer it, best first, for as long as each still gains with those before it inside.
+    """
     gain = F.col("links") / m - F.col("ta") * F.col("tb") / (2.0 * m * m)
     pairs = links.join(totals.toDF("a", "ta"), "a").join(totals.toDF("b", "tb"), "b").select(
-        F.struct(gain.alias("gain"), "a", "b").alias("pair")).where(F.col("pair.gain") > 0)
-    choice = pairs.select("pair", F.explode(F.array("pair.a", "pair.b")).alias("label")).groupBy("label").agg(F.max("pair").alias("pair"))
-    return choice.groupBy("pair").agg(F.count("*").alias("n")).where("n = 2").select(F.col("pair.b").alias("label"), F.col("pair.a").alias("into"))
+        F.struct(gain.alias("gain"), "a", "b", "ta", "tb", "links").alias("pair")).where(F.col("pair.gain") > 0)
+    choice = written(pairs.select("pair", F.explode(F.array("pair.a", "pair.b")).alias("label")).groupBy("label").agg(F.max("pair").alias("pair")))
+    centres = choice.groupBy("pair").agg(F.count("*").alias("n")).where("n = 2").select(
+        F.when(F.col("pair.ta") >= F.col("pair.tb"), F.col("pair.a")).otherwise(F.col("pair.b")).alias("into"))
+    first = F.col("label") == F.col("pair.a")
+    joining = choice.select(
+        "label", "pair.gain", "pair.links", F.when(first, F.col("pair.b")).otherwise(F.col("pair.a")).alias("into"),
+        F.when(first, F.col("pair.ta")).otherwise(F.col("pair.tb")).alias("own"),
+        F.when(first, F.col("pair.tb")).otherwise(F.col("pair.ta")).alias("other")).join(centres, "into")
+    inside = F.sum("own").over(Window.partitionBy("into").orderBy(F.col("gain").desc(), "label").rowsBetween(Window.unboundedPreceding, -1))
+    return joining.withColumn("inside", F.coalesce(inside, F.lit(0))).where(
+        F.col("links") / m - F.col("own") * (F.col("other") + F.col("inside")) / (2.0 * m * m) > 0).select("label", "into")
+
+
+def _between(pairs: DataFrame) -> DataFrame:
+    """(a, b, links) with a < b: the sum of ``links`` between each two different communities of ``pairs``."""
+    return written(pairs.where("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("links").alias("links")))
 
 
 def bipartite_communities(edges: DataFrame) -> DataFrame:
@@ -82,8 +97,11 @@ def bipartite_communities(edges: DataFrame) -> DataFrame:
                 labels, reached, idle = tried, now, 0
                 break
         side, other = other, side
-    while not (merges := written(_merges(edges, labels, m))).isEmpty():
+    links = _between(_labelled(edges, labels).withColumn("links", F.lit(1).cast("long")))
+    while not (merges := written(_merges(links, labels.groupBy("label").agg(F.sum("degree").alias("total")), m))).isEmpty():
         labels = written(labels.join(merges, "label", "left").select(
             "node", "side", "degree", F.coalesce("into", "label").alias("label")))
+        links = _between(links.join(merges.toDF("a", "into_a"), "a", "left").join(merges.toDF("b", "into_b"), "b", "left").select(
+            F.coalesce("into_a", "a").alias("a"), F.coalesce("into_b", "b").alias("b"), "links"))
     names = labels.groupBy("label").agg(F.min("node").alias("name"))
     return labels.join(names, "label").select("node", "side", "degree", F.col("name").alias("label"))

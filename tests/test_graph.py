@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adrec.operators import communities
 from adrec.operators.communities import bipartite_communities, modularity
 from adrec.operators.graph import connected_components, pointer_roots
 from adrec.plans import recommenders
@@ -48,6 +49,16 @@ def test_planted_communities_are_found(spark):
     assert bipartite_communities(edges.limit(0)).count() == 0
 
 
+def test_many_communities_join_a_large_one_together(spark, monkeypatch):
+    """Without moves of single nodes, 40 users of one item are 40 communities that all prefer the item's."""
+    rounds, merges = [], communities._merges
+    monkeypatch.setattr(communities, "LEAST_GAIN", 1.0)
+    monkeypatch.setattr(communities, "_merges", lambda *a: rounds.append(1) or merges(*a))
+    edges = spark.createDataFrame([(f"u{g}{u:02}", f"i{g}") for g in "ab" for u in range(40)], "user string, item string")
+    assert {(r.node[1], r.label) for r in bipartite_communities(edges).collect()} == {("a", "ia"), ("b", "ib")}
+    assert len(rounds) < 5
+
+
 def test_communities_of_the_interactions(spark, folder):
     x = recommenders.binary_matrix(recommenders.read_table(spark, folder, "interactions"))
     found = recommenders.user_item_communities(spark, folder).cache()
