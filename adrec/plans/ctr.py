@@ -20,7 +20,7 @@ from adrec.functions import adlog
 from adrec.operators.dedupe import keep_first
 from adrec.operators.metrics import auc_exact
 from adrec.plans.samples import conversion_events, fresh_impression_keys, label_join
-from adrec.session import checkpoint_folder
+from adrec.session import checkpoint_folder, written
 from adrec.sources.tables import read_table
 
 FEATURES = ["ad_type", "platform", "country_code", "device_brand", "network_type", "unit_id", "time_bucket"]
@@ -63,8 +63,11 @@ def factorization_pipeline(bits: int = 16, factors: int = 8, iters: int = 60) ->
 
 def fit_and_score(rows: DataFrame, pipeline: Pipeline, model_path: str,
                   test_from: str = TEST_FROM_HOUR) -> DataFrame:
-    """Fit on hours before ``test_from``, save the model, score the later hours."""
-    rows = rows.withColumn("click_label", F.col("click_label").cast("double"))
+    """Fit on hours before ``test_from``, save the model, score the later hours.
+
+    The rows are stored first: labelling them is most of the work, and training and scoring both read them.
+    """
+    rows = written(rows.withColumn("click_label", F.col("click_label").cast("double")))
     train = rows.where(F.col("log_hour") < test_from)
     test = rows.where(F.col("log_hour") >= test_from)
     model = pipeline.fit(train)

@@ -87,6 +87,20 @@ def test_click_models_keep_their_bounds(spark, folder, model):
     assert report.auc >= baseline - 0.01 and 0.8 <= report.calibration <= 1.25
 
 
+def test_rows_are_labelled_once_for_training_and_scoring(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            made.add(len(b))
+            yield b
+
+    rows = [(f"r{i}", f"c{i % 3}", "2026030600" if i % 4 == 0 else "2026030500", i % 5 == 0, *(f"{c}{i % 7}" for c in ctr.FEATURES)) for i in range(80)]
+    table = spark.createDataFrame(rows, ["request_id", "campaign_id", "log_hour", "click_label", *ctr.FEATURES])
+    scored = ctr.fit_and_score(table.mapInPandas(count, table.schema), ctr.logistic_pipeline(bits=8), str(tmp_path / "model"))
+    assert scored.count() == 20 and made.value == 80
+
+
 def test_missing_words_are_counted_at_every_stage(spark, folder):
     stages = {"raw": spark.read.parquet(f"{folder}/impressions.parquet").collect(), "joined": samples.hourly_impression_samples(spark, folder).collect()}
     got = {(r.stage, r.column_name, r.sentinel): (r["count"], r.rows) for r in samples.sentinel_stage_report(spark, folder).collect()}
